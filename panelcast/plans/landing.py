@@ -31,12 +31,12 @@ from panelcast.sources.payloads import (
     latest_stats_per_key,
     read_long_records,
 )
-from panelcast.sources.schemas import feed_schema
+from panelcast.sources.schemas import feed_columns
 from panelcast.sources.store import TableStore
 from panelcast.spec import DEFAULT_SEASONS
 
-SEASON_COLUMNS = tuple(f.name for f in feed_schema("season_stats").fields)
-WEEKLY_COLUMNS = tuple(f.name for f in feed_schema("weekly_stats").fields)
+SEASON_COLUMNS = feed_columns("season_stats")
+WEEKLY_COLUMNS = feed_columns("weekly_stats")
 
 # Stored table names of the gathering stage.
 SEASONAL_TABLE = "nfl_seasonal_raw"

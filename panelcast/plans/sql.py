@@ -1,0 +1,9 @@
+"""Reference SQL for queries whose result a plain SQL statement can state, keyed by query name.
+
+Each statement reads the raw feeds as tables of the same names and returns
+the query's columns; tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -60,3 +60,8 @@ FEED_SCHEMAS = {
 
 def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(FEED_SCHEMAS[name])
+
+
+def feed_columns(name: str) -> tuple[str, ...]:
+    """Column names of a feed in declared order (no Spark session needed)."""
+    return tuple(part.strip().split(" ", 1)[0] for part in FEED_SCHEMAS[name].split(","))
