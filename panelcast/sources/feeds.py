@@ -33,3 +33,24 @@ def scan_periods(df: DataFrame, periods: Iterable[int] | None, period: str = "se
     if periods is None:
         return df
     return df.where(F.col(period).isin(sorted({int(p) for p in periods})))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.isDirectory(hadoop_path))
+
+
+def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A feed as a file stream with its declared schema.
+
+    A feed folder streams its files as they land; a feed stored as one file
+    is streamed from its parent folder, filtered to that file name.
+    """
+    path = feed_path(data_dir, name)
+    reader = spark.readStream.schema(feed_schema(name)).option("maxFilesPerTrigger", files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir.rstrip("/"))
