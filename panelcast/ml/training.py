@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -26,6 +28,8 @@ from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources.store import TableStore
 from panelcast.spec import CANDIDATE_ORDER, FEATURE_COLUMNS
 
+LOG = logging.getLogger(__name__)
+
 RIDGE_ALPHA = 1.0
 FOREST_TREES, FOREST_DEPTH = 200, 8
 BOOST_ROUNDS, BOOST_DEPTH, BOOST_RATE = 200, 4, 0.05
@@ -125,8 +129,14 @@ def train_and_rank(ready: DataFrame, store: TableStore, features: Sequence[str]
     # Candidates are independent jobs; fitting them from a thread pool overlaps
     # their many small stages (as CrossValidator's ``parallelism`` does).
     estimators = {name: candidate_estimator(name, label, train) for name in candidates}
+    def timed_fit(name: str, est: Estimator):
+        start = time.monotonic()
+        model = est.fit(train)
+        LOG.info("fitted %s in %.1f s", name, time.monotonic() - start)
+        return model
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-        futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
+        futures = {name: pool.submit(timed_fit, name, est) for name, est in estimators.items()}
         fitted = {name: futures[name].result() for name in candidates}
     parts = []
     for name in candidates:

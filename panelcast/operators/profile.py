@@ -67,25 +67,36 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegerType, LongType, DoubleType))]
 
 
+def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One (column_name, value) row per input row and column, values as double."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value"))
+                      for c in cols])
+    return df.select(F.inline(cells))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles, max and sum per numeric column.
 
-    Uses exact ``percentile`` (interpolated at p·(n-1)), unlike ``summary()``.
+    The table is unpivoted to (column, value) rows and grouped by column, so
+    each column is summarised by its own task after a map-side partial
+    aggregate. Quartiles are exact ``percentile`` (interpolated at p·(n-1)),
+    unlike ``summary()``.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"mn{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"mx{i}"), F.sum(x).alias(f"t{i}")]
-    agg = df.agg(*aggs)
-    structs = [F.struct(
-        F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("count"), F.col(f"a{i}").alias("mean"),
-        F.col(f"s{i}").alias("std"), F.col(f"mn{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-        F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"), F.col(f"mx{i}").alias("max"),
-        F.col(f"t{i}").alias("total")) for i, c in enumerate(cols)]
-    return agg.select(F.inline(F.array(*structs)))
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, count bigint, mean double, std double, min double, q25 double, "
+                "q50 double, q75 double, max double, total double")
+    x = F.col("value")
+    stats = _long_values(df, cols).groupBy("column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.max(x).alias("max"), F.sum(x).alias("total"))
+    listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _order int")
+    out = listed.join(stats, "column_name", "left").orderBy("_order")
+    return out.select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max", "total")
 
 
 def value_counts(df: DataFrame, column: str, by_value: bool = False) -> DataFrame:
@@ -125,25 +136,27 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int,
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairwise-complete Pearson matrix as (a, b, n, r) rows, diagonal included, in one pass."""
+    """Pairwise-complete Pearson matrix as (a, b, n, r) rows, diagonal included.
+
+    Each row is expanded to one (a, b, x, y) row per unordered pair, then
+    grouped by pair: one small aggregate per pair instead of one very wide
+    aggregate, and partial aggregation keeps the shuffle to one row per pair
+    and partition. The upper triangle is mirrored, so r(a, b) = r(b, a).
+    """
     cols = list(columns)
-    aggs, cells = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n{i}_{j}"), pearson(x, y).alias(f"r{i}_{j}")]
-    agg = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            n, r = F.col(f"n{lo}_{hi}"), F.col(f"r{lo}_{hi}")
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.cast("bigint").alias("n"),
-                                  r.alias("r")))
-    return agg.select(F.inline(F.array(*cells)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                               F.col(f"`{cols[i]}`").cast("double").alias("x"),
+                               F.col(f"`{cols[j]}`").cast("double").alias("y")) for i, j in pairs])
+    long = df.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("i", "j").agg(F.count("*").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
+    grid = df.sparkSession.createDataFrame(
+        [(a, b, min(a, b), max(a, b), cols[a], cols[b]) for a in range(len(cols)) for b in range(len(cols))],
+        "ai int, bi int, i int, j int, a string, b string")
+    out = grid.join(stats, ["i", "j"], "left")
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    return out.orderBy("ai", "bi").select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                                          r.alias("r"))
 
 
 def check_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:

@@ -357,3 +357,38 @@ def resolve_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "node", parts[0].alias("id_type"), parts[1].alias("id_value"),
         F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"),
     ).orderBy("cluster_id", "node")
+
+
+# Reference SQL (DuckDB, raw feeds as tables of their names): components by recursive reachability.
+IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE rows AS (
+    SELECT list_filter([
+        'gsis:' || gsis_id, 'pfr:' || pfr_id,
+        'sleeper:' || CASE WHEN sleeper_id IS NULL OR isnan(sleeper_id) THEN NULL
+                           ELSE CAST(CAST(sleeper_id AS BIGINT) AS VARCHAR) END,
+        'cfb:' || cfb_id], lambda x: x IS NOT NULL) AS ids
+    FROM id_crosswalk
+    UNION ALL
+    SELECT list_filter(['gsis:' || gsis_id, 'pfr:' || pfr_player_id, 'cfb:' || cfb_player_id],
+                       lambda x: x IS NOT NULL)
+    FROM draft_picks
+    UNION ALL
+    SELECT list_filter(['pfr:' || pfr_id], lambda x: x IS NOT NULL) FROM combine_results
+), star AS (
+    SELECT DISTINCT hub, node
+    FROM (SELECT list_min(ids) AS hub, unnest(ids) AS node FROM rows WHERE len(ids) > 0)
+), edges AS (
+    SELECT hub AS a, node AS b FROM star
+    UNION
+    SELECT node AS a, hub AS b FROM star
+), reach(node, other) AS (
+    SELECT a, b FROM edges
+    UNION
+    SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a
+), labelled AS (
+    SELECT node, min(other) AS cluster_id FROM reach GROUP BY node
+)
+SELECT node, split_part(node, ':', 1) AS id_type, substr(node, strpos(node, ':') + 1) AS id_value,
+       cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM labelled
+"""

@@ -189,3 +189,40 @@ def build_college_history(spark: SparkSession, data_dir: str, draft_seasons: Ite
                        draft_seasons, period="draft_season", force=force)
     return _read_back(spark, store, COLLEGE_TABLE, COLLEGE_HISTORY_COLUMNS, draft_seasons, history,
                       period="draft_season")
+
+
+# Reference SQL (DuckDB, raw feeds as tables of their names) for the injury roll-up.
+INJURY_SUMMARY_SQL = """
+WITH reg AS (
+    SELECT gsis_id, season, week, report_status, date_modified
+    FROM injury_reports
+    WHERE game_type = 'REG' AND gsis_id IS NOT NULL
+), latest AS (
+    SELECT gsis_id, season, week, max(date_modified) AS last_modified
+    FROM reg GROUP BY gsis_id, season, week
+), weeks AS (
+    SELECT r.gsis_id, r.season, r.week,
+           max(CASE WHEN r.report_status IN ('Out', 'Doubtful') THEN 1 ELSE 0 END) AS missed
+    FROM reg r JOIN latest l
+      ON r.gsis_id = l.gsis_id AND r.season = l.season AND r.week = l.week
+     AND r.date_modified = l.last_modified
+    GROUP BY r.gsis_id, r.season, r.week
+)
+SELECT gsis_id AS player_id, season,
+       CAST(sum(missed) AS BIGINT) AS games_missed,
+       CAST(CASE WHEN sum(missed) >= 4 THEN 1 ELSE 0 END AS INTEGER) AS ir_flag
+FROM weeks GROUP BY gsis_id, season
+"""
+
+# Reference SQL for the snap-share roll-up through the crosswalk.
+SNAP_COUNTS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT gsis_id, pfr_id FROM id_crosswalk
+    WHERE gsis_id IS NOT NULL AND pfr_id IS NOT NULL
+), snaps AS (
+    SELECT DISTINCT * FROM snap_games WHERE game_type = 'REG'
+)
+SELECT p.gsis_id AS player_id, s.season, avg(s.offense_pct) AS avg_snap_pct
+FROM snaps s JOIN pairs p ON s.pfr_player_id = p.pfr_id
+GROUP BY p.gsis_id, s.season
+"""

@@ -163,3 +163,26 @@ def rookie_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = conform_draft(read_feed(spark, data_dir, "draft_picks")).select("player_id", "draft_season")
     panel = season_panel(spark, data_dir).select("player_id", "season").join(draft, "player_id", "left")
     return panel.select("player_id", "season", rookie_flag_column(panel).alias("is_rookie"))
+
+
+# Reference SQL (DuckDB, raw feeds as tables of their names) for the weekly snap roll-up.
+WEEKLY_SNAP_ROLLUP_SQL = """
+WITH weeks AS (
+    SELECT DISTINCT player_id, season, week,
+           CASE WHEN isnan(snap_pct) THEN NULL ELSE snap_pct END AS share
+    FROM weekly_stats WHERE season_type = 'REG'
+)
+SELECT player_id, season, avg(share) AS avg_snap_pct
+FROM weeks WHERE share IS NOT NULL
+GROUP BY player_id, season
+"""
+
+# Reference SQL for height text to inches over the distinct combine heights.
+PARSE_HEIGHTS_SQL = r"""
+SELECT ht,
+       CASE WHEN regexp_full_match(ht, '\s*\d+\s*-\s*\d+\s*')
+            THEN CAST(regexp_extract(ht, '^\s*(\d+)', 1) AS DOUBLE) * 12
+                 + CAST(regexp_extract(ht, '(\d+)\s*$', 1) AS DOUBLE)
+            ELSE TRY_CAST(trim(ht) AS DOUBLE) END AS height_in
+FROM (SELECT DISTINCT ht FROM combine_results)
+"""
