@@ -1,0 +1,17 @@
+"""Structured Streaming jobs that keep the landed tables current (see ``panelcast.plans.streams``)."""
+
+from panelcast.plans.streams import (
+    StreamTable,
+    recompute_by_log,
+    stream_college_history,
+    stream_injury_summary,
+    stream_player_directory,
+    stream_snap_usage,
+    stream_stat_payloads,
+    stream_weekly_points,
+)
+
+__all__ = [
+    "StreamTable", "recompute_by_log", "stream_college_history", "stream_injury_summary",
+    "stream_player_directory", "stream_snap_usage", "stream_stat_payloads", "stream_weekly_points",
+]
