@@ -99,7 +99,7 @@ def importance_table(spark: SparkSession, names: Sequence[str], importances) ->
 def train_and_rank(ready: DataFrame, store: TableStore, features: Sequence[str] = FEATURE_COLUMNS,
                    label: str = "dynasty_value", seasons: SplitSeasons | None = None,
                    candidates: Sequence[str] = CANDIDATE_ORDER, prefix: str = "",
-                   parallelism: int = 5) -> ModelRun:
+                   parallelism: int = 1) -> ModelRun:
     """The modelling job.
 
     Splits by season, fits imputation and scaling once on training rows, fits
@@ -126,8 +126,10 @@ def train_and_rank(ready: DataFrame, store: TableStore, features: Sequence[str]
     train = vectors.where("split = 'train'")
     scored = vectors.where("split != 'train'")
 
-    # Candidates are independent jobs; fitting them from a thread pool overlaps
-    # their many small stages (as CrossValidator's ``parallelism`` does).
+    # Candidates are independent jobs and ``parallelism`` > 1 fits them from a
+    # thread pool (as CrossValidator's ``parallelism`` does). The tree fits are
+    # bound by the driver's scheduling of many small jobs, and running them
+    # side by side measured slower than one after the other, hence the default 1.
     estimators = {name: candidate_estimator(name, label, train) for name in candidates}
     def timed_fit(name: str, est: Estimator):
         start = time.monotonic()
