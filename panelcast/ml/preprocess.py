@@ -2,8 +2,9 @@
 
 Spark's ``Imputer`` returns an element rather than the interpolated median and
 its ``StandardScaler`` uses the sample deviation, so this Estimator computes
-the statistics with SQL aggregates: one pass for the medians, one for the
-means and population deviations. The fitted model is a saveable pipeline stage.
+the statistics with SQL aggregates: exact medians per feature (a
+distributed rank for large inputs), then one pass for the means and
+population deviations. The fitted model is a saveable pipeline stage.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.quantiles import exact_percentiles
+
 
 class _FittedParams(Params):
     keptCols = Param(Params._dummy(), "keptCols", "features kept after imputation",
@@ -42,9 +45,13 @@ class MedianImputeScaler(Estimator, HasInputCols, HasOutputCol, DefaultParamsRea
 
     def _fit(self, dataset: DataFrame) -> MedianImputeScalerModel:
         cols = self.getInputCols()
-        med_row = dataset.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-        kept = [c for c in cols if med_row[c] is not None]
-        medians = [float(med_row[c]) for c in kept]
+        cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                          for c in cols])
+        long = dataset.select(F.inline(cells))
+        # one row per feature reaches the driver
+        found = {r["feature"]: r["q0"] for r in exact_percentiles(long, ["feature"], "value", (0.5,)).collect()}
+        kept = [c for c in cols if found.get(c) is not None]
+        medians = [float(found[c]) for c in kept]
         filled = [F.coalesce(F.col(c).cast("double"), F.lit(m)) for c, m in zip(kept, medians)]
         aggs = [F.avg(f).alias(f"m{i}") for i, f in enumerate(filled)]
         aggs += [F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(filled)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType
 
 from panelcast.functions import pearson
+from panelcast.operators.quantiles import exact_percentiles
 
 
 def _missing(c: str, dtype) -> Column:
@@ -88,15 +89,16 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             [], "column_name string, count bigint, mean double, std double, min double, q25 double, "
                 "q50 double, q75 double, max double, total double")
     x = F.col("value")
-    stats = _long_values(df, cols).groupBy("column_name").agg(
+    long = _long_values(df, cols)
+    stats = long.groupBy("column_name").agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max(x).alias("max"), F.sum(x).alias("total"))
+        F.min(x).alias("min"), F.max(x).alias("max"), F.sum(x).alias("total"))
+    quartiles = exact_percentiles(long, ["column_name"], "value", (0.25, 0.5, 0.75)).drop("n")
     listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _order int")
-    out = listed.join(stats, "column_name", "left").orderBy("_order")
+    out = listed.join(stats, "column_name", "left").join(quartiles, "column_name", "left").orderBy("_order")
     return out.select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max", "total")
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max", "total")
 
 
 def value_counts(df: DataFrame, column: str, by_value: bool = False) -> DataFrame:
@@ -116,8 +118,9 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int,
     rows = df.where(F.col(value).isNotNull())
     if groups is not None:
         rows = rows.where(F.col(group).isin(list(groups)))
+    medians = exact_percentiles(rows, [group], value, (0.5,)).select(group, F.col("q0").alias("group_median"))
     stats = rows.groupBy(group).agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                                    F.median(value).alias("group_median"), F.count("*").alias("group_size"))
+                                    F.count("*").alias("group_size")).join(medians, group)
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     binned = rows.join(stats.select(group, "lo", "hi", "width"), group).select(
         group, F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(

@@ -1,8 +1,9 @@
 """Exploration, profiling, data-quality and identity jobs over the landed and derived tables.
 
-Every job is one or two aggregate passes: statistics are Spark aggregates
-(``percentile``, ``percentile_approx``, ``regr_*``, HyperLogLog) evaluated with
-map-side partial aggregation, so no group is ever gathered into one task.
+Statistics are Spark aggregates (``percentile_approx``, ``regr_*``,
+HyperLogLog) with map-side partial aggregation, and exact medians come from
+``exact_percentiles``, which ranks large groups with a distributed sort, so
+no group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.functions import pearson, round_half_even, whole_number_text
 from panelcast.operators import profile
 from panelcast.operators.features import MODEL_ID_COLUMNS, MODEL_LABEL_COLUMNS, lead
+from panelcast.operators.quantiles import exact_percentiles
 from panelcast.plans import gathering, landing
 from panelcast.plans.modelling import model_ready_table
 from panelcast.plans.panel import CLEAN_PANEL_COLUMNS, CLEAN_PANEL_TABLE, ENRICHMENT_COLUMNS, eda_frame
@@ -112,9 +114,9 @@ def _age_rows(spark: SparkSession, data_dir: str, low: int, high: int) -> DataFr
 
 def age_curve(spark: SparkSession, data_dir: str, low: int = 21, high: int = 36) -> DataFrame:
     """Exact interpolated median season points per position and rounded age."""
-    return (_age_rows(spark, data_dir, low, high).groupBy("position", "age")
-            .agg(F.median("fantasy_points_ppr").alias("median_points"), F.count("*").alias("n"))
-            .orderBy("position", "age"))
+    medians = exact_percentiles(_age_rows(spark, data_dir, low, high), ["position", "age"],
+                                "fantasy_points_ppr", (0.5,))
+    return medians.select("position", "age", F.col("q0").alias("median_points"), "n").orderBy("position", "age")
 
 
 def approx_age_curve(spark: SparkSession, data_dir: str, low: int = 21, high: int = 36) -> DataFrame:
@@ -132,10 +134,8 @@ def age_cliff(spark: SparkSession, data_dir: str, position: str = "RB", low: int
     eda = eda_frame(spark, data_dir)
     rows = eda.where((F.col("position") == position) & F.col("age_at_season").isNotNull())
     rows = rows.select(_rounded_age(F.col("age_at_season")).alias("age"), "fantasy_points_ppr")
-    out = rows.where(F.col("age").between(low, high)).groupBy("age").agg(
-        F.median("fantasy_points_ppr").alias("median_points"),
-        F.count("fantasy_points_ppr").alias("n"))
-    return out.where(F.col("n") >= min_count).orderBy("age")
+    out = exact_percentiles(rows.where(F.col("age").between(low, high)), ["age"], "fantasy_points_ppr", (0.5,))
+    return out.where(F.col("n") >= min_count).select("age", F.col("q0").alias("median_points"), "n").orderBy("age")
 
 
 # -- correlations --------------------------------------------------------------------------
