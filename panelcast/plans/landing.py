@@ -226,3 +226,57 @@ SELECT p.gsis_id AS player_id, s.season, avg(s.offense_pct) AS avg_snap_pct
 FROM snaps s JOIN pairs p ON s.pfr_player_id = p.pfr_id
 GROUP BY p.gsis_id, s.season
 """
+
+# Reference SQL for the one entry record per league player of the draft feed.
+DRAFT_PICKS_SQL = """
+SELECT player_id, draft_season, draft_pick, draft_round, age_at_draft, college, cfb_player_id, car_av
+FROM (
+    SELECT gsis_id AS player_id, season AS draft_season, pick AS draft_pick, round AS draft_round,
+           age AS age_at_draft, college, cfb_player_id, car_av,
+           row_number() OVER (PARTITION BY gsis_id
+                              ORDER BY season ASC NULLS LAST, pick ASC NULLS LAST, round ASC NULLS LAST,
+                                       age IS NULL, cfb_player_id IS NULL, pfr_player_name ASC NULLS FIRST) AS rn
+    FROM draft_picks WHERE gsis_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Reference SQL for one combine measurement record per reference id (descending orders as ascending negations).
+COMBINE_RESULTS_SQL = r"""
+SELECT pfr_id, season, combine_forty, combine_weight, combine_height, combine_vertical, combine_bench
+FROM (
+    SELECT pfr_id, season, forty AS combine_forty, wt AS combine_weight,
+           CASE WHEN regexp_full_match(ht, '\s*\d+\s*-\s*\d+\s*')
+                THEN CAST(regexp_extract(ht, '^\s*(\d+)', 1) AS DOUBLE) * 12
+                     + CAST(regexp_extract(ht, '(\d+)\s*$', 1) AS DOUBLE)
+                ELSE TRY_CAST(trim(ht) AS DOUBLE) END AS combine_height,
+           vertical AS combine_vertical, bench AS combine_bench,
+           row_number() OVER (PARTITION BY pfr_id
+                              ORDER BY -season ASC NULLS LAST, forty ASC NULLS LAST, -wt ASC NULLS LAST,
+                                       -vertical ASC NULLS LAST, -bench ASC NULLS LAST,
+                                       player_name ASC NULLS FIRST) AS rn
+    FROM combine_results WHERE pfr_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Reference SQL for the skill-position roster, one row per league player id.
+ROSTER_SQL = """
+WITH rows AS (
+    SELECT gsis_id AS player_id,
+           CASE WHEN sleeper_id IS NULL OR isnan(sleeper_id) THEN NULL
+                ELSE CAST(CAST(sleeper_id AS BIGINT) AS VARCHAR) END AS sleeper_id,
+           pfr_id, name, position, birthdate AS birth_date, college, height, weight
+    FROM id_crosswalk
+    WHERE gsis_id IS NOT NULL AND position IN ('QB', 'RB', 'WR', 'TE')
+)
+SELECT player_id, sleeper_id, pfr_id, name, position, birth_date, college, height, weight
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY player_id
+        ORDER BY pfr_id IS NULL, sleeper_id IS NULL,
+                 -((sleeper_id IS NOT NULL)::INT + (pfr_id IS NOT NULL)::INT + (name IS NOT NULL)::INT
+                   + (position IS NOT NULL)::INT + (birth_date IS NOT NULL)::INT + (college IS NOT NULL)::INT
+                   + (height IS NOT NULL)::INT + (weight IS NOT NULL)::INT),
+                 name ASC NULLS FIRST) AS rn
+    FROM rows
+) WHERE rn = 1
+"""
