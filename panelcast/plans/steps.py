@@ -18,6 +18,7 @@ from panelcast.operators.features import (
     usage_rate_columns,
 )
 from panelcast.operators.rank import top_k
+from panelcast.plans.landing import ROSTER_SQL
 from panelcast.operators.rollup import (
     COLLEGE_WIDE_STATS,
     college_history,
@@ -186,3 +187,18 @@ SELECT ht,
             ELSE TRY_CAST(trim(ht) AS DOUBLE) END AS height_in
 FROM (SELECT DISTINCT ht FROM combine_results)
 """
+
+# Reference SQL for age at 1 September of each landed season, from the roster's strictly parsed birth date.
+AGE_AT_SEASON_SQL = rf"""
+WITH roster AS ({ROSTER_SQL}),
+seasons AS (
+    SELECT DISTINCT player_id, season FROM season_stats
+    WHERE season_type = 'REG' AND season BETWEEN 2012 AND 2024
+)
+SELECT s.player_id, s.season,
+       round_even(date_diff('day',
+                            CASE WHEN regexp_full_match(r.birth_date, '\d{{4}}-\d{{2}}-\d{{2}}')
+                                 THEN CAST(try_strptime(r.birth_date, '%Y-%m-%d') AS DATE) END,
+                            make_date(s.season, 9, 1)) / 365.25, 1) AS age_at_season
+FROM seasons s LEFT JOIN roster r ON s.player_id = r.player_id
+"""
