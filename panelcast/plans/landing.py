@@ -31,7 +31,7 @@ from panelcast.sources.payloads import (
     latest_stats_per_key,
     read_long_records,
 )
-from panelcast.sources.schemas import feed_columns
+from panelcast.sources.schemas import FEED_SCHEMAS, feed_columns
 from panelcast.sources.store import TableStore
 from panelcast.spec import DEFAULT_SEASONS
 
@@ -280,3 +280,18 @@ FROM (
     FROM rows
 ) WHERE rn = 1
 """
+
+
+def _landed_rows_sql(feed: str) -> str:
+    """Reference SQL for a landed period feed: regular season, default seasons, NaN as null, copies once."""
+    cells = []
+    for part in FEED_SCHEMAS[feed].split(","):
+        name, dtype = part.strip().split(" ", 1)
+        cells.append(f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}" if dtype == "double" else name)
+    return (f"SELECT DISTINCT {', '.join(cells)} FROM {feed} "
+            f"WHERE season_type = 'REG' AND season BETWEEN {min(DEFAULT_SEASONS)} AND {max(DEFAULT_SEASONS)}")
+
+
+# Reference SQL for the landed seasonal and weekly feeds.
+SEASON_STATS_SQL = _landed_rows_sql("season_stats")
+WEEKLY_STATS_SQL = _landed_rows_sql("weekly_stats")
