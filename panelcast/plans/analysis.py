@@ -28,8 +28,9 @@ from panelcast.spec import FEATURE_COLUMNS, SKILL_POSITIONS
 
 # Relative accuracy of percentile_approx: rank error at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ distinct counts (2^16 registers, about 48 KB per group).
+# Groups of a few players are where one register collision costs most, so the finer setting pays off.
+DISTINCT_RSD = 0.005
 
 # The ten season measures of the correlation matrix, in report order.
 CORRELATION_MEASURES = (
