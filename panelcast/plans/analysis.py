@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import pearson, round_half_even, whole_number_text
 from panelcast.operators import profile
+from panelcast.operators.components import connected_components
 from panelcast.operators.features import MODEL_ID_COLUMNS, MODEL_LABEL_COLUMNS, lead
 from panelcast.operators.quantiles import exact_percentiles
 from panelcast.plans import gathering, landing
 from panelcast.plans.modelling import model_ready_table
 from panelcast.plans.panel import CLEAN_PANEL_COLUMNS, CLEAN_PANEL_TABLE, ENRICHMENT_COLUMNS, eda_frame
-from panelcast.session import ensure_checkpoint_dir, new_run_dir
+from panelcast.session import new_run_dir
 from panelcast.sources.feeds import read_feed
 from panelcast.sources.store import TableStore
 from panelcast.spec import FEATURE_COLUMNS, SKILL_POSITIONS
@@ -320,33 +321,6 @@ def identity_links(crosswalk: DataFrame, draft: DataFrame, combine: DataFrame) -
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component by min-label propagation.
-
-    Each round, a node takes the smallest label among itself and its
-    neighbours; rounds repeat until no label changes (at most the graph's
-    diameter). Labels are checkpointed each round to cut the lineage, so a
-    lost executor recomputes one round, not the whole history.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels, edges.src == labels.node)
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("label_old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("label_old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
-
-
 def resolve_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected identity clusters across league, reference, directory and college ids."""
     edges = identity_links(read_feed(spark, data_dir, "id_crosswalk"), read_feed(spark, data_dir, "draft_picks"),
