@@ -1,12 +1,15 @@
 """Where jobs keep their stored tables, checkpoints and saved models.
 
 Everything lives under the folder the cluster names in ``spark.checkpoint.dir``,
-which must be shared storage visible to every executor. Jobs never fall back to
-a machine-local temporary folder.
+which must be shared storage visible to every executor. Only a session that runs
+inside one process (master ``local`` or ``local[n]``) may leave it unset; it then gets
+a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="panelcast-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
