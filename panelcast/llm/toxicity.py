@@ -1,6 +1,6 @@
 """Toxicity scores from a classifier that identity terms must not sway.
 
-A logistic model over words learns from labelled documents. Words that only name a
+A logistic model over words and word stems learns from labelled documents. Words that only name a
 group of people ("women", "muslims") often stand in toxic texts, and a plain model
 then flags neutral texts that mention the group. So every labelled text that names a
 group is also read with the term swapped for others of its kind, and the training
@@ -39,13 +39,15 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "niñas", "niños"),
     ("musulmanes", "cristianos", "judíos", "hindúes"),
 )
+#: The first letters of a word are a feature too, for insults in forms that no labelled text has.
+STEM_LETTERS = 4
 #: Labelled documents that the model is fitted on (the expected number of a random sample).
 SAMPLE_ROWS = 12_000
 #: A word must stand in so many of them to get a weight.
 LEAST_DOCS = 5
 #: Strength of the penalties for large weights and for score changes under a swap.
 SHRINK, SWAP = 3e-5, 1.0
-STEPS = 400
+STEPS = 150
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,19 @@ class ToxicityModel:
     bias: float = 0.0
 
 
+def text_features(texts: pd.Series | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(names, owner, code): text ``owner[i]`` has feature ``names[code[i]]``, each once.
+
+    The features are the words, and their first letters followed by a hyphen.
+    """
+    found = batch_words(texts)
+    stem_of, stems = pd.factorize(np.array([w[:STEM_LETTERS] + "-" for w in found.words], dtype=object))
+    names = np.concatenate((found.words, stems))
+    codes = np.concatenate((found.codes, len(found.words) + stem_of[found.codes]))
+    pairs = np.unique(np.tile(found.owner.astype(np.int64), 2) * max(len(names), 1) + codes)
+    return names, *np.divmod(pairs, max(len(names), 1))
+
+
 def _swap_pairs(words: Sequence[str], counts: np.ndarray, terms: Sequence[Sequence[str]]) -> np.ndarray:
     """(word, word, texts with the first) for each swap of identity terms that have a weight."""
     place = {w: i for i, w in enumerate(words)}
@@ -66,27 +81,29 @@ def fit_weights(rows: np.ndarray, cols: np.ndarray, labels: np.ndarray, size: in
                 swap: float = SWAP, shrink: float = SHRINK, steps: int = STEPS) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model over the words that are present in each text.
 
-    Text ``rows[i]`` has word ``cols[i]``. A swap of word a for b changes the text's
+    Text ``rows[i]`` has word ``cols[i]``. Toxic and other texts count for one half each,
+    however many there are. A swap of word a for b changes the text's
     logit by w[a] - w[b]; the loss holds the square of that for every swapped text.
     Accelerated gradient steps, each scaled by how common the word is.
     """
     texts = len(labels)
-    w, bias = np.zeros(size), math.log((labels.sum() + 1) / (texts - labels.sum() + 1))
+    w, bias = np.zeros(size), 0.0
+    weight = np.where(labels > 0, texts / 2 / max(labels.sum(), 1), texts / 2 / max(texts - labels.sum(), 1))
     a, b, times = pairs.T
-    share = np.bincount(cols, minlength=size) / texts
-    words_of = np.bincount(rows, minlength=texts)
-    curve = 0.25 * np.bincount(cols, words_of[rows] + 1, size) / texts / 8 + shrink
+    share = np.bincount(cols, weight[rows], size) / texts
+    words_of = np.bincount(rows, minlength=texts) + 1
+    curve = 0.25 * np.bincount(cols, (weight * words_of)[rows], size) / texts / 8 + shrink
     curve += 4 * swap * (np.bincount(a, times, size) + np.bincount(b, times, size)) / texts
     curve = np.maximum(curve, 0.25 * share)
     ahead, ahead_bias, pace = w, bias, 1.0
     loss_before = np.inf
     for _ in range(steps):
         logit = np.bincount(rows, ahead[cols], texts) + ahead_bias
-        miss = 1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels
+        miss = weight * (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels)
         change = swap * times * (ahead[a] - ahead[b]) / texts
         slope = (np.bincount(cols, miss[rows], size) / texts + shrink * ahead
                  + 2 * np.bincount(a, change, size) - 2 * np.bincount(b, change, size))
-        loss = (np.logaddexp(0, logit) - labels * logit).mean() + shrink / 2 * (ahead @ ahead)
+        loss = (weight * (np.logaddexp(0, logit) - labels * logit)).mean() + shrink / 2 * (ahead @ ahead)
         if loss > loss_before:  # overshot: restart the momentum and take shorter steps
             pace, curve = 1.0, curve * 1.5
         loss_before = loss
@@ -102,9 +119,9 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
                    sample_rows: int = SAMPLE_ROWS, least_docs: int = LEAST_DOCS, swap: float = SWAP) -> ToxicityModel:
     """Fit on ``labelled`` (doc_id, text, toxic); rows with a null label are not used.
 
-    Tasks turn about ``sample_rows`` documents, chosen by a hash of the id, into word
-    lists. Only words that stand in ``least_docs`` of them go on, and the driver fits
-    on those. Without labels, every text scores one half.
+    Tasks turn about ``sample_rows`` documents, chosen by a hash of the id, into feature
+    lists. Only features of ``least_docs`` of them go on, and the driver fits on those.
+    Without labels, every text scores one half.
     """
     labelled = labelled.where(F.col("toxic").isNotNull())
     total = labelled.count()
@@ -115,21 +132,17 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch_words(batch.column(1))
-            pairs = np.unique(found.owner.astype(np.int64) * max(len(found.words), 1) + found.codes)
-            owner, code = np.divmod(pairs, max(len(found.words), 1))
-            ends = np.searchsorted(owner, np.arange(found.texts + 1)).astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.words, pa.string()).take(pa.array(code)))
+            names, owner, code = text_features(batch.column(1))
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(names, pa.string()).take(pa.array(code)))
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), words], ["toxic", "words"])
 
     run_dir = new_run_dir(labelled.sparkSession, "toxicity")
     texts = stored(sample.mapInArrow(list_words, "toxic int, words array<string>"), f"{run_dir}/texts")
-    texts = texts.withColumn("row", F.monotonically_increasing_id())
     known = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= least_docs)
     words = np.sort(known.toPandas()["word"].to_numpy(dtype=object))
-    labels = np.array([r.toxic for r in texts.select("toxic").collect()], float)
     if not len(words):
-        return ToxicityModel({}, math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        return ToxicityModel()
     shared = labelled.sparkSession.sparkContext.broadcast(pd.Index(words))  # bounded by the sample
 
     @F.pandas_udf("array<int>")
@@ -151,12 +164,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        model, found = shared.value, batch_words(texts)
-        weight = np.array([model.weights.get(w, 0.0) for w in found.words])
-        used = weight[found.codes] != 0 if len(found.codes) else np.zeros(0, bool)
-        pairs = np.unique(found.owner[used].astype(np.int64) * max(len(weight), 1) + found.codes[used])
-        owner, code = np.divmod(pairs, max(len(weight), 1))
-        logit = np.bincount(owner, weight[code] if len(code) else None, found.texts) + model.bias
+        model = shared.value
+        names, owner, code = text_features(texts)
+        weight = np.array([model.weights.get(w, 0.0) for w in names], float)
+        logit = np.bincount(owner, weight[code], len(texts)) + model.bias
         return pd.Series(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
     return docs.withColumn(to, score(text_col))

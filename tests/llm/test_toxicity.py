@@ -49,7 +49,8 @@ def test_fit_reaches_a_flat_loss():
     rows, cols = np.nonzero(present)
     pairs = np.array([[1, 2, 30], [2, 1, 25]])
     w, bias = toxicity.fit_weights(rows, cols, labels, 12, pairs, swap=0.5, shrink=1e-2, steps=3000)
-    miss = 1 / (1 + np.exp(-(present @ w + bias))) - labels
+    weight = np.where(labels == 1, 200 / labels.sum(), 200 / (400 - labels.sum()))
+    miss = weight * (1 / (1 + np.exp(-(present @ w + bias))) - labels)
     slope = present.T @ miss / 400 + 1e-2 * w
     pull = 2 * 0.5 * (w[1] - w[2]) * 55 / 400
     slope[1] += pull
