@@ -43,11 +43,13 @@ IDENTITY_TERMS = (
 STEM_LETTERS = 4
 #: Labelled documents that the model is fitted on (the expected number of a random sample).
 SAMPLE_ROWS = 12_000
-#: A word must stand in so many of them to get a weight.
+#: To get a weight, a feature must stand in so many of them,
 LEAST_DOCS = 5
+#: and its share of toxic texts must differ from that of others by so many standard errors, unless it names a group.
+LEAST_SIGNAL = 3.0
 #: Strength of the penalties for large weights and for score changes under a swap.
 SHRINK, SWAP = 3e-5, 1.0
-STEPS = 150
+STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
     """Fit on ``labelled`` (doc_id, text, toxic); rows with a null label are not used.
 
     Tasks turn about ``sample_rows`` documents, chosen by a hash of the id, into feature
-    lists. Only features of ``least_docs`` of them go on, and the driver fits on those.
+    lists, and the driver fits on the features that tell toxic texts from others.
     Without labels, every text scores one half.
     """
     labelled = labelled.where(F.col("toxic").isNotNull())
@@ -139,8 +141,16 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
 
     run_dir = new_run_dir(labelled.sparkSession, "toxicity")
     texts = stored(sample.mapInArrow(list_words, "toxic int, words array<string>"), f"{run_dir}/texts")
-    known = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= least_docs)
-    words = np.sort(known.toPandas()["word"].to_numpy(dtype=object))
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    known = (texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+             .where(F.col("texts") >= least_docs).toPandas())
+    toxic, other = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
+    share = known["texts"] / (toxic + other)
+    error = np.sqrt(share * (1 - share).clip(1e-9) * (1 / toxic + 1 / other))
+    signal = (known["toxic"] / toxic - (known["texts"] - known["toxic"]) / other).abs() / error
+    named = known["word"].isin([term for line in identity_terms for term in line])
+    words = np.sort(known["word"][(signal >= LEAST_SIGNAL) | named].to_numpy(dtype=object))
     if not len(words):
         return ToxicityModel()
     shared = labelled.sparkSession.sparkContext.broadcast(pd.Index(words))  # bounded by the sample
