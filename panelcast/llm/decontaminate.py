@@ -1,10 +1,10 @@
 """Benchmark decontamination with a positional inverted index.
 
-The index has a posting (document, position) for each word of the documents that also
-stands in a benchmark. Items are cut into windows of consecutive words. A window is
-searched from its rarest words on: the postings of each, moved back by the word's place
-in the window, must name the same start. What is left after the two rarest words is
-compared at all places.
+The index has a posting (document, position) for each pair of neighbouring words in the
+documents that also stands in a benchmark. Pairs keep the lists of common words short.
+Items are cut into windows of consecutive words. A window is searched from its rarest
+terms on: the postings of each, moved back by the term's place in the window, must name
+the same start. What is left after the two rarest terms is compared at all places.
 
 All of it is joins and aggregates over the posting table; no text is moved.
 """
@@ -50,86 +50,123 @@ FROM doc_words LEFT JOIN places USING (doc_id) LEFT JOIN items USING (doc_id)
 
 def words_of(text: Column) -> Column:
     """Words of ASCII letters, digits and all other characters beyond ASCII, with A-Z in lower case."""
-    return F.filter(F.split(fold_ascii_case(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(fold_ascii_case(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(item_id, phrase) for every run of ``window_words`` words; a shorter item is one phrase, no words give none."""
+    """(item_id, phrase_no, phrase) for every run of ``window_words`` words; a shorter item is one phrase, no words give none."""
     rows = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     last = F.greatest(F.size("words") - window_words, F.lit(0))
     return rows.select("item_id", "words", F.explode(F.sequence(F.lit(0), last)).alias("at")).select(
-        "item_id", F.slice("words", F.col("at") + 1, window_words).alias("phrase")).distinct()
+        "item_id", F.slice("words", F.col("at") + 1, window_words).alias("phrase")).distinct().select(
+        "item_id", F.xxhash64("phrase").alias("phrase_no"), "phrase")
 
 
-def build_index(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
-    """Store the postings (term, doc_id, text_key, place) of all ``terms`` in ``docs``.
+def phrase_terms(phrase: str = "phrase") -> Column:
+    """The index terms of a phrase in order: its pairs of neighbouring words, or its only word with a null."""
+    words = F.col(phrase)
+    pairs = F.arrays_zip(F.slice(words, 1, F.size(words) - 1).alias("word"),
+                         F.slice(words, 2, F.size(words)).alias("next"))
+    alone = F.array(F.struct(words[0].alias("word"), F.lit(None).cast("string").alias("next")))
+    return F.when(F.size(words) > 1, F.transform(pairs, lambda t: F.struct(
+        t["word"].alias("word"), t["next"].alias("next")))).otherwise(alone)
 
-    Every document also has one posting of ``TEXT_END`` behind its last word.
+
+def term_code(word: Column, following: Column) -> Column:
+    return F.xxhash64(word, following)
+
+
+def build_index(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
+    """Store the postings (term, doc_id, text_key, place) of all terms of ``windows`` (phrase) in ``docs``.
+
+    ``term`` is a hash of the words; the words themselves are compared too. Every
+    document also has one posting of ``TEXT_END`` behind its last word.
     """
-    terms = terms.select("term").union(docs.sparkSession.range(1).select(F.lit(TEXT_END))).distinct()
+    terms = windows.select(F.explode(phrase_terms()).alias("t")).select("t.word", "t.next").union(
+        docs.sparkSession.range(1).select(F.lit(TEXT_END), F.lit(TEXT_END))).distinct()
+    terms = stored(terms.withColumn("term", term_code(F.col("word"), F.col("next"))), f"{path}-terms")
     words = F.concat(words_of(F.col("text")), F.array(F.lit(TEXT_END)))
-    postings = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(words).alias("place", "term"))
-    return stored(postings.join(terms, "term").select("term", "doc_id", "text_key", "place"), path)
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words.alias("words"))
+    places = texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("place", "here"))
+    after = F.coalesce(F.get("words", F.col("place") + 1), F.lit(TEXT_END))
+    pairs = places.select("doc_id", "text_key", "place", "here", after.alias("after"))
+
+    def matches(found: DataFrame) -> DataFrame:
+        return found.withColumn("term", term_code(F.col("here"), F.col("after"))).join(terms, "term").where(
+            (F.col("here") == F.col("word")) & F.col("after").eqNullSafe(F.col("next"))).select(
+            "term", "doc_id", "text_key", "place")
+
+    index = matches(pairs)
+    if not terms.where(F.col("next").isNull()).isEmpty():  # items of a single word
+        index = index.unionByName(matches(pairs.withColumn("after", F.lit(None).cast("string"))))
+    return stored(index, path)
 
 
 def find_phrases(index: DataFrame, windows: DataFrame, run_dir: str, slack: int = 0) -> DataFrame:
-    """Where the phrases of ``windows`` (phrase) occur in the indexed documents.
+    """Where the phrases of ``windows`` (phrase_no, phrase) occur in the indexed documents.
 
-    Returns (doc_id, text_key, phrase, start, shift). Exact occurrences have shift 0.
-    With ``slack`` above 0, places where the phrase's two rarest words stand up to
+    Returns (doc_id, text_key, phrase_no, start, shift). Exact occurrences have shift 0.
+    With ``slack`` above 0, places where the phrase's two rarest terms stand up to
     ``slack`` words closer or further apart than in the phrase come too, with that
     difference as shift.
     """
-    phrases = windows.select("phrase").distinct()
-    often = index.where(F.col("term") != TEXT_END).groupBy("term").agg(F.count("*").alias("postings"))
-    placed = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    ranked = (placed.join(often, "term")  # a phrase with a word that no document has is gone by its count
-              .groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("postings", "offset", "term"))).alias("rare"))
-              .where(F.size("rare") == F.size("phrase")))
-    seeds = stored(ranked.select("phrase", F.col("rare")[0].alias("first"),
+    codes = F.transform(phrase_terms(), lambda t: term_code(t["word"], t["next"]))
+    phrases = windows.select("phrase_no", codes.alias("terms")).distinct()
+    often = index.groupBy("term").agg(F.count("*").alias("postings"))
+    ranked = (phrases.select("phrase_no", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
+              .join(often, "term").groupBy("phrase_no", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("postings", "offset", "term"))).alias("rare"))
+              .where(F.size("rare") == F.col("size")))  # else no document has some term of it
+    seeds = stored(ranked.select("phrase_no", F.col("rare")[0].alias("first"),
                                  F.get("rare", F.lit(1)).alias("second")), f"{run_dir}/seeds")
 
     def starts(which: str) -> DataFrame:
         wanted = seeds.where(F.col(which).isNotNull()).select(
-            "phrase", F.col(which)["term"].alias("term"), F.col(which)["offset"].alias("offset"))
+            "phrase_no", F.col(which)["term"].alias("term"), F.col(which)["offset"].alias("offset"))
         return index.join(wanted, "term").select(
-            "doc_id", "text_key", "phrase", (F.col("place") - F.col("offset")).alias("start")).where(
+            "doc_id", "text_key", "phrase_no", (F.col("place") - F.col("offset")).alias("start")).where(
             F.col("start") >= 0)
 
-    key = ["text_key", "phrase"]
-    first, second = starts("first"), starts("second").withColumnRenamed("start", "other").withColumnRenamed("doc_id", "doc")
-    single = first.join(seeds.where(F.col("second").isNull()).select("phrase"), "phrase", "left_semi")
-    met = first.join(second, key).where(F.col("doc_id").eqNullSafe(F.col("doc")))
-    met = met.where(F.abs(F.col("start") - F.col("other")) <= slack) if slack else met.where("start = other")
-    found = stored(met.select("doc_id", *key, "start", (F.col("other") - F.col("start")).alias("shift")).unionByName(
-        single.select("doc_id", *key, "start", F.lit(0).alias("shift"))).distinct(), f"{run_dir}/candidates")
-
-    places = found.where("shift = 0").select("doc_id", *key, "start", F.posexplode("phrase").alias("offset", "term"))
-    places = places.withColumn("place", F.col("start") + F.col("offset")).withColumnRenamed("doc_id", "doc")
+    key = ["text_key", "phrase_no"]
+    first, second = starts("first"), starts("second").select(*key, F.col("start").alias("other"), F.col("doc_id").alias("doc"))
+    single = first.join(seeds.where(F.col("second").isNull()).select("phrase_no"), "phrase_no", "left_semi")
+    if slack:
+        met = first.join(second, key).where(F.abs(F.col("start") - F.col("other")) <= slack)
+    else:
+        met = first.join(second.withColumn("start", F.col("other")), [*key, "start"])
+    met = met.where(F.col("doc_id").eqNullSafe(F.col("doc"))).select(
+        "doc_id", *key, "start", (F.col("other") - F.col("start")).alias("shift"))
+    found = stored(met.unionByName(single.select("doc_id", *key, "start", F.lit(0).alias("shift"))).distinct(),
+                   f"{run_dir}/candidates")
+
+    places = found.where("shift = 0").join(phrases, "phrase_no").select(
+        F.col("doc_id").alias("doc"), *key, "start", F.size("terms").alias("size"),
+        F.posexplode("terms").alias("offset", "term")).withColumn("place", F.col("start") + F.col("offset"))
     agreed = index.distinct().join(places, ["text_key", "place", "term"]).where(
         F.col("doc_id").eqNullSafe(F.col("doc")))
-    exact = (agreed.groupBy("doc_id", *key, "start").count().where(F.col("count") == F.size("phrase"))
+    exact = (agreed.groupBy("doc_id", *key, "start", "size").count().where(F.col("count") == F.col("size"))
              .select("doc_id", *key, "start", F.lit(0).alias("shift")))
-    return exact.unionByName(found.where("shift != 0").select("doc_id", *key, "start", "shift")) if slack else exact
+    return exact.unionByName(found.where("shift != 0")) if slack else exact
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per document: doc_id, text_key, n_words, n_hit, item_ids, over exact matches of the items' windows.
 
     ``n_hit`` counts the words inside any match, ``item_ids`` lists the matched items as
-    sorted text. A null text has no words, and repeated rows give repeated results. Repeated items count once; null item ids are matched but not listed.
+    sorted text. A null text has no words, and repeated rows give repeated results.
+    Repeated items count once; null item ids are matched but not listed.
     """
     run_dir = new_run_dir(docs.sparkSession, "decontaminate")
     windows = stored(item_windows(items, window_words), f"{run_dir}/windows")
-    terms = windows.select(F.explode("phrase").alias("term")).distinct()
-    index = build_index(docs, terms, f"{run_dir}/index")
+    index = build_index(docs, windows, f"{run_dir}/index")
     found = stored(find_phrases(index, windows, run_dir), f"{run_dir}/matches")
     key = ["doc_id", "text_key"]
-    hits = (found.select(*key, F.explode(F.sequence("start", F.col("start") + F.size("phrase") - 1)).alias("place"))
+    sizes = windows.select("phrase_no", F.size("phrase").alias("size")).distinct()
+    hits = (found.join(sizes, "phrase_no").select(*key, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place"))
             .distinct().groupBy(*key).agg(F.count("*").alias("n_hit")))
-    listed = found.join(windows, "phrase").groupBy(*key).agg(
+    listed = found.join(windows, "phrase_no").groupBy(*key).agg(
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    lengths = index.where(F.col("term") == TEXT_END).select(*key, F.col("place").alias("n_words"))
+    lengths = index.where(F.col("term") == term_code(F.lit(TEXT_END), F.lit(TEXT_END))).select(*key, F.col("place").alias("n_words"))
     summary = stored(hits.alias("h").join(listed.alias("l"), (F.col("h.text_key") == F.col("l.text_key"))
                                           & F.col("h.doc_id").eqNullSafe(F.col("l.doc_id")))
                      .select("h.*", "item_ids"), f"{run_dir}/summary")

@@ -51,12 +51,11 @@ def test_common_words_short_items_and_odd_rows(spark):
 
 
 def test_near_matches_tell_how_far_the_rare_words_moved(spark, tmp_path):
-    docs = spark.createDataFrame([(1, "x rare1 b c rare2 y"), (2, "rare1 b new c rare2"), (3, "rare1 b n e w s c rare2")],
+    docs = spark.createDataFrame([(1, "x rare1 b c rare2 y"), (2, "rare1 b new c rare2"), (3, "rare1 b n e w s c rare2"), (4, "b c")],
                                  "doc_id long, text string")
     filler = spark.createDataFrame([(9, "b c " * 9)], "doc_id long, text string")
     windows = decontaminate.item_windows(spark.createDataFrame([(1, "rare1 b c rare2")], "item_id long, text string"))
-    terms = windows.select(decontaminate.F.explode("phrase").alias("term"))
-    index = decontaminate.build_index(docs.union(filler), terms, str(tmp_path / "index"))
+    index = decontaminate.build_index(docs.union(filler), windows, str(tmp_path / "index"))
     found = decontaminate.find_phrases(index, windows, str(tmp_path), slack=2).collect()
     assert sorted((r.doc_id, abs(r["shift"])) for r in found) == [(1, 0), (2, 1)]
 
