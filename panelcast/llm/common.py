@@ -25,6 +25,18 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """(row, id, key): each row of ``docs`` whole, so that no column can clash, with what identifies it."""
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
+
+
+def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose (doc_id, text_key) is in ``listed``; all columns stay."""
+    rows = with_key(docs)
+    same = (rows["key"] == listed["text_key"]) & rows["id"].eqNullSafe(listed["doc_id"])
+    return rows.join(listed, same, "left_semi").select("row.*")
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back, which cuts its lineage."""
     df.write.parquet(path)

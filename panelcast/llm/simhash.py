@@ -19,10 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table, stored, text_key
+from panelcast.llm.common import read_table, stored, text_key, with_key
 from panelcast.operators.components import connected_components
 from panelcast.session import new_run_dir
 
@@ -194,8 +194,9 @@ def linked_fingerprints(prints: DataFrame, run_dir: str, max_bits: int = MAX_BIT
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """(doc_id, text_key, print, component_id) per document.
+    """(doc_id, text_key, print, group_key, component_id) per document.
 
+    ``group_key`` is the smallest fingerprint of the document's group.
     ``component_id`` is the smallest doc_id reachable over links, the document's own
     included. A null text counts as empty, and texts without words share fingerprint
     zero. Repeated rows give repeated results; null ids never name a group unless it
@@ -210,8 +211,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     known = stored(least.join(labels, "print", "left").select(
         "print", "first_id", F.coalesce("label", "print").alias("label")), f"{run_dir}/labels")
     groups = stored(known.groupBy("label").agg(F.min("first_id").alias("component_id")), f"{run_dir}/groups")
-    named = stored(known.join(groups, "label").select("print", "component_id"), f"{run_dir}/named")
-    return rows.join(named, "print").select("doc_id", "text_key", "print", "component_id")
+    named = stored(known.join(groups, "label").select(
+        "print", F.col("label").alias("group_key"), "component_id"), f"{run_dir}/named")
+    return rows.join(named, "print").select("doc_id", "text_key", "print", "group_key", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with the document of the smallest id from each near-duplicate group; all columns stay."""
+    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
+    winners = groups.groupBy("group_key").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")).select("first.*")
+    rows = with_key(docs)
+    kept = rows.join(winners, (rows["key"] == winners["text_key"]) & rows["id"].eqNullSafe(winners["doc_id"]), "left_semi")
+    repeat = F.row_number().over(Window.partitionBy("key", "id").orderBy("key"))
+    return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
