@@ -23,6 +23,8 @@ SIMILARITY = 0.8
 #: Shingles are counted in so many buckets to tell frequent from rare ones, whatever their number.
 RARITY_BUCKETS = 1 << 14
 TOKEN_BITS = 40
+#: Size of the filter that keeps most lines without a candidate from being moved.
+FILTER_BUCKETS = 1 << 20
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,6 +61,15 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     return sets.select("line_key", F.sort_array(F.transform("shingles", rank)).alias("ranked"))
 
 
+def _maybe_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that every key passes and most others fail; its size is fixed, so a join must still follow."""
+    bucket = lambda key: F.pmod(key, F.lit(FILTER_BUCKETS)).cast("int")
+    marks = bytearray(FILTER_BUCKETS)
+    for row in keys.select(bucket(F.col("line_key")).alias("bucket")).distinct().toLocalIterator():
+        marks[row["bucket"]] = 1
+    return lambda key: F.substring(F.lit(bytes(marks)), bucket(key) + 1, 1) == F.lit(b"\x01")
+
+
 def similar_lines(lines: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
     """(line_key) of each distinct line that matches a different line whose first place is earlier."""
     sets = lines.select("line_key", shingle_set(F.col("line")).alias("shingles"))
@@ -79,8 +90,8 @@ def similar_lines(lines: DataFrame, first: DataFrame, run_dir: str, similarity:
                    f"{run_dir}/pairs")
 
     asked = pairs.select(F.col("one").alias("line_key")).union(pairs.select("other")).distinct()
-    asked = first.join(asked, "line_key", "left_semi")
-    full = stored(lines.join(asked.select("line_key", F.col("first").alias("place")), ["line_key", "place"])
+    asked = stored(first.join(asked, "line_key", "left_semi"), f"{run_dir}/asked")
+    full = stored(lines.where(_maybe_in(asked)(F.col("line_key"))).join(asked.select("line_key", F.col("first").alias("place")), ["line_key", "place"])
                   .select("line_key", "place", shingle_set(F.col("line")).alias("shingles"))
                   .dropDuplicates(["line_key"]), f"{run_dir}/sets")
     one = full.select(F.col("line_key").alias("one"), F.col("place").alias("place1"), F.col("shingles").alias("set1"))
