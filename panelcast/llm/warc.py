@@ -174,7 +174,8 @@ def read_records(index: DataFrame, folder: str, block_bytes: int = 16 << 20) ->
             yield _batch(rows)
 
     blocks = index.withColumn("block", F.floor(F.col("offset") / block_bytes))
-    return (blocks.repartition("file", "block").sortWithinPartitions("file", "offset")
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // block_bytes + 1
+    return (blocks.repartition(tasks, "file", "block").sortWithinPartitions("file", "offset")
             .select("file", "offset", "length").mapInArrow(read, RECORD_SCHEMA))
 
 
