@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import decimal_number
+
 _FEET_INCHES = r"^\s*(\d+)\s*-\s*(\d+)\s*$"
 
 
@@ -19,5 +21,5 @@ def height_inches(text: Column) -> Column:
     feet = F.regexp_extract(text, _FEET_INCHES, 1).try_cast("double")
     inches = F.regexp_extract(text, _FEET_INCHES, 2).try_cast("double")
     return F.when(is_feet_inches, feet * 12 + inches).otherwise(
-        F.trim(text).try_cast("double")
+        decimal_number(text)
     )

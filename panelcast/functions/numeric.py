@@ -11,6 +11,12 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text such as ``74.5``, ``-5`` or ``1e3`` as a number; null for all else, also ``NaN``, ``Infinity`` and ``5d``."""
+    text = F.trim(text)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale, round half to even, scale back (what pandas does, unlike Spark's half-up round)."""
     scale = float(10 ** decimals)

@@ -142,12 +142,18 @@ def parse_stat_payloads(spark: SparkSession, data_dir: str, store: TableStore |
     return store.read_table(PLAYER_STATS_TABLE, ["sleeper_id", "season", "stats"])
 
 
-def build_snap_counts(spark: SparkSession, data_dir: str, seasons: Iterable[int] = DEFAULT_SEASONS,
+def feed_seasons(feed: DataFrame) -> list[int]:
+    """Every season that a feed has rows of."""
+    return sorted(r["season"] for r in feed.select("season").distinct().where(F.col("season").isNotNull()).collect())
+
+
+def build_snap_counts(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None,
                       force: bool = False, store: TableStore | None = None) -> DataFrame:
-    """Average offensive snap share per league player and season, stored by season."""
+    """Average offensive snap share per league player and season, stored by season; all seasons of the feed unless some are named."""
     store = _store(spark, store, "snap-counts")
     snaps = read_feed(spark, data_dir, "snap_games")
     crosswalk = read_feed(spark, data_dir, "id_crosswalk")
+    seasons = feed_seasons(snaps) if seasons is None else seasons
     store.load_periods(SNAPS_TABLE,
                        lambda todo: snap_share_by_player(snaps.where(F.col("season").isin(todo)), crosswalk),
                        seasons, force=force)
@@ -155,11 +161,12 @@ def build_snap_counts(spark: SparkSession, data_dir: str, seasons: Iterable[int]
                       _empty(spark, "player_id string, season int, avg_snap_pct double"))
 
 
-def build_injury_summary(spark: SparkSession, data_dir: str, seasons: Iterable[int] = DEFAULT_SEASONS,
+def build_injury_summary(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None,
                          force: bool = False, store: TableStore | None = None) -> DataFrame:
-    """Games missed and long-absence flag per player and regular season, stored by season."""
+    """Games missed and long-absence flag per player and regular season, stored by season; all seasons of the feed unless some are named."""
     store = _store(spark, store, "injuries")
     reports = read_feed(spark, data_dir, "injury_reports")
+    seasons = feed_seasons(reports) if seasons is None else seasons
     store.load_periods(INJURIES_TABLE,
                        lambda todo: injury_summary(reports.where(F.col("season").isin(todo))),
                        seasons, force=force)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import decimal_number
+
 from panelcast.operators.dedupe import best_row_per_key, desc
 from panelcast.spec import SKILL_POSITIONS
 
@@ -95,7 +97,7 @@ def parse_stats_body(body: Column) -> Column:
     values keep their key with a null value. Not an object gives null.
     """
     raw = F.from_json(body, STATS_BODY_SCHEMA)
-    return F.transform_values(raw, lambda _k, v: F.trim(v).try_cast("double"))
+    return F.transform_values(raw, lambda _k, v: decimal_number(v))
 
 
 def latest_stats_per_key(requests: DataFrame, keys: Sequence[str] = ("sleeper_id", "season")) -> DataFrame:
@@ -141,5 +143,5 @@ def read_long_records(pages: DataFrame) -> DataFrame:
         F.col("r.team").alias("team"),
         F.col("r.conference").alias("conference"),
         F.col("r.statType").alias("stat_type"),
-        F.coalesce(F.trim(F.col("r.stat")).try_cast("double"), F.lit(0.0)).alias("stat"),
+        F.coalesce(decimal_number(F.col("r.stat")), F.lit(0.0)).alias("stat"),
     )
