@@ -5,26 +5,37 @@ least 0.8. The matches come from an exact set-similarity join. All sets are sort
 one order, rare shingles first; then two similar sets must share a shingle within their
 first few, so only those are joined. Pairs whose sizes or shared places rule out the
 similarity are dropped before the rest is compared in full.
+
+Tasks hash words and shingles of whole texts as numpy arrays; Spark counts, joins and
+compares them. Words and shingles are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_table, stored, text_key, with_key
+from panelcast.llm.rolling import BLOCK, UP, joined_bytes, scramble, word_hashes
 from panelcast.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shingles are counted in so many buckets to tell frequent from rare ones, whatever their number.
-RARITY_BUCKETS = 1 << 14
-TOKEN_BITS = 40
-#: Size of the filter that keeps most lines without a candidate from being moved.
-FILTER_BUCKETS = 1 << 20
+#: Shingles are counted in 2**14 buckets, by their upper bits, to tell frequent from rare ones.
+RARITY_BITS = 14
+#: Bits of a shingle's hash that stay below its rarity level.
+TOKEN_BITS = 56
+#: Bits of the filter that keeps most lines without a candidate from being moved.
+FILTER_BITS = 1 << 23
+#: Bits that Spark's ``bitmap_construct_agg`` puts into one bitmap.
+BITMAP_BITS = 1 << 15
+SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,68 +43,195 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def shingle_set(line: Column) -> Column:
-    """Hashes of the distinct five-word shingles of a line in lower case; fewer words are one shingle, none give null."""
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+# -- lines as arrays, inside tasks ------------------------------------------------------
+class Lines(NamedTuple):
+    """Lines with a word: the text each belongs to, its number there, its key, and its shingles with their line."""
+
+    text: np.ndarray
+    number: np.ndarray
+    key: np.ndarray
+    shingles: np.ndarray
+    owner: np.ndarray
+
+
+def read_lines(texts: pa.Array) -> Lines:
+    """All lines of ``texts``. Lines with the same words in lower case, however spaced, have the same key.
+
+    A line of fewer than five words has one shingle. A null text has no lines.
+    """
+    lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    data, offsets = joined_bytes(pc.binary_join_element_wise(lower, pa.scalar("", pa.large_string()),
+                                                             pa.scalar("\n", pa.large_string())))
+    space = np.concatenate(([True], SPACE[data]))
+    starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    if not len(starts):
+        return Lines(*(np.empty(0, t) for t in (np.int64, np.int32, np.int64, np.uint64, np.int64)))
+    breaks = np.flatnonzero(data == ord("\n"))
+    line_of_word = np.searchsorted(breaks, starts)
+    first = np.flatnonzero(np.diff(line_of_word, prepend=-1))
+    count = np.diff(first, append=len(starts))
+    owner = np.repeat(np.arange(len(first)), count)
+    place = np.arange(len(starts)) - first[owner]
+    words = word_hashes(data, starts, ends)
+    key = np.add.reduceat(scramble(words + scramble(place.astype(np.uint64) + np.uint64(1))), first)
+
+    left = count[owner] - place
+    padded = np.concatenate((words, np.zeros(SHINGLE_WORDS, np.uint64)))
+    shingles = np.zeros(len(words), np.uint64)
+    for k in range(SHINGLE_WORDS):
+        shingles += np.where(left > k, padded[k:k + len(words)] * UP[k + 1], np.uint64(0))
+    whole = (left >= SHINGLE_WORDS) | (place == 0)
+    line = line_of_word[first]
+    text = np.searchsorted(offsets, breaks[line], "right") - 1
+    number = line - np.searchsorted(breaks, offsets[:-1])[text]
+    return Lines(text, number.astype(np.int32), key.view(np.int64), scramble(shingles[whole]), owner[whole])
+
+
+def ordered_sets(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(tokens, owner, size): the distinct shingles of each line, rare ones first, and their number by line."""
+    level = levels[lines.shingles >> np.uint64(64 - RARITY_BITS)]
+    tokens = level << np.uint64(TOKEN_BITS) | lines.shingles & np.uint64((1 << TOKEN_BITS) - 1)
+    order = np.lexsort((tokens, lines.owner))
+    tokens, owner = tokens[order], lines.owner[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
+    tokens, owner = tokens[new], owner[new]
+    return tokens.view(np.int64), owner, np.bincount(owner, minlength=len(lines.key))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    """Batches cut into runs of rows with about a block of text each, and their lines."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                rows = batch.slice(a, b - a)
+                yield rows, read_lines(rows.column("text"))
+
+
+def _places(rows: pa.RecordBatch, lines: Lines, chosen: np.ndarray) -> list[pa.Array]:
+    text = pa.array(lines.text[chosen])
+    return [rows.column("doc_id").take(text), rows.column("text_key").take(text), pa.array(lines.number[chosen]),
+            pa.array(lines.key[chosen])]
+
+
+PLACE_NAMES = ["doc_id", "text_key", "line_no", "line_key"]
+
+
+# -- jobs -------------------------------------------------------------------------------
+def text_lines(texts: DataFrame) -> DataFrame:
+    """(place, line_key) for each line with a word; ``place`` sorts by document id, then by line number."""
+    def rows(batches):
+        for piece, lines in _pieces(batches):
+            yield pa.RecordBatch.from_arrays(_places(piece, lines, np.arange(len(lines.key))), PLACE_NAMES)
+
+    return texts.mapInArrow(rows, _place_schema(texts)).select(
+        F.struct("doc_id", "text_key", "line_no").alias("place"), "line_key")
+
+
+def _place_schema(texts: DataFrame) -> str:
+    return f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, line_no int, line_key long"
+
+
+def rarity_levels(texts: DataFrame) -> np.ndarray:
+    """For each bucket of shingles, how frequent they are: 0 for rare ones, then 8 more for each doubling."""
+    def counts(batches):
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for _, lines in _pieces(batches):
+            total += np.bincount(lines.shingles >> np.uint64(64 - RARITY_BITS), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["bucket", "n"])
+
+    often = texts.select("text").mapInArrow(counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    totals = np.zeros(1 << RARITY_BITS, np.int64)
+    for row in often.collect():  # one row for each bucket
+        totals[row["bucket"]] = row["n"]
+    usual = max(totals.mean(), 1)
+    return np.clip(8 * np.log2(np.maximum(totals / usual / 2, 1)), 0, 127).astype(np.uint64)
+
+
+def line_heads(texts: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """(token, line_key, size, at): the rarest shingles of each line, of which similar lines share at least one.
+
+    A task gives each line once, so a line that fills the corpus has a row per task and shingle.
+    """
+    def rows(batches):
+        seen = np.empty(0, np.int64)
+        for _, lines in _pieces(batches):
+            tokens, owner, size = ordered_sets(lines, levels)
+            at = np.arange(len(tokens)) - (np.cumsum(size) - size)[owner]
+            head = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
+            once = np.zeros(len(size), bool)
+            keys, places = np.unique(lines.key, return_index=True)
+            fresh = ~np.isin(keys, seen, assume_unique=True)
+            once[places[fresh]] = True
+            seen = np.concatenate((seen, keys[fresh]))
+            kept = (at < head[owner]) & once[owner]
+            owner = owner[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), pa.array(lines.key[owner]), pa.array(
+                size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32))], ["token", "line_key", "size", "at"])
 
-    return F.array_distinct(_once(F.array_remove(F.split(F.lower(line), r"\s+"), ""), shingles))
+    return texts.select("text").mapInArrow(rows, "token long, line_key long, size int, at int")
 
 
-def text_lines(docs: DataFrame) -> DataFrame:
-    """(place, line_key, line) for each line with a word; ``place`` sorts by document id, then by line number."""
-    lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).select(
-        F.struct("doc_id", "text_key", "line_no").alias("place"), F.xxhash64("line").alias("line_key"), "line")
+def _place_filter(asked: DataFrame) -> np.ndarray:
+    """Bits that are set for every line asked for and few others; their number is fixed, so a join must still follow."""
+    bit = F.col("line_key").bitwiseXOR(F.col("place.text_key")).bitwiseXOR(F.col("place.line_no").cast("long")).bitwiseAND(
+        F.lit(FILTER_BITS - 1))
+    maps = asked.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bits"))
+    out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in maps.collect():  # FILTER_BITS in all
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
 
 
-def _by_rarity(sets: DataFrame) -> DataFrame:
-    """Add ``ranked``: the shingles of each set in the common order, as numbers that sort rare ones first."""
-    bucket = lambda token: F.pmod(token, F.lit(RARITY_BUCKETS)).cast("int")
-    counts = sets.select(F.explode("shingles").alias("token")).groupBy(bucket(F.col("token")).alias("bucket")).count()
-    often = {r["bucket"]: r["count"] for r in counts.collect()}  # at most RARITY_BUCKETS rows
-    share = max(sum(often.values()) / RARITY_BUCKETS, 1)
-    levels = F.lit(bytes(min(int(8 * math.log2(max(often.get(i, 0) / share / 2, 1))), 127) for i in range(RARITY_BUCKETS)))
-    level = lambda t: F.ascii(F.substring(levels, bucket(t) + 1, 1).cast("string"))
-    rank = lambda t: F.shiftleft(level(t).cast("long"), TOKEN_BITS) + t.bitwiseAND(F.lit((1 << TOKEN_BITS) - 1))
-    return sets.select("line_key", F.sort_array(F.transform("shingles", rank)).alias("ranked"))
+def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(line_key, place, shingles) of the lines that ``asked`` lists by key and first place."""
+    bits, flat = _place_filter(asked), np.zeros(1 << RARITY_BITS, np.uint64)
 
+    def rows(batches):
+        for piece, lines in _pieces(batches):
+            bit = (lines.key ^ piece.column("text_key").to_numpy()[lines.text] ^ lines.number) & (FILTER_BITS - 1)
+            maybe = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            inside = maybe[lines.owner]
+            tokens, owner, size = ordered_sets(lines._replace(
+                shingles=lines.shingles[inside], owner=lines.owner[inside]), flat)
+            chosen = np.flatnonzero(maybe)
+            ends = np.concatenate(([0], np.cumsum(size[chosen]))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*_places(piece, lines, chosen), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
+                [*PLACE_NAMES, "shingles"])
 
-def _maybe_in(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test that every key passes and most others fail; its size is fixed, so a join must still follow."""
-    bucket = lambda key: F.pmod(key, F.lit(FILTER_BUCKETS)).cast("int")
-    marks = bytearray(FILTER_BUCKETS)
-    for row in keys.select(bucket(F.col("line_key")).alias("bucket")).distinct().toLocalIterator():
-        marks[row["bucket"]] = 1
-    return lambda key: F.substring(F.lit(bytes(marks)), bucket(key) + 1, 1) == F.lit(b"\x01")
+    sets = texts.mapInArrow(rows, f"{_place_schema(texts)}, shingles array<long>").select(
+        "line_key", F.struct("doc_id", "text_key", "line_no").alias("place"), "shingles")
+    first = asked.select("line_key", F.col("place").alias("first"))
+    return sets.join(first, "line_key").where(F.col("place").eqNullSafe(F.col("first"))).dropDuplicates(["line_key"])
 
 
-def similar_lines(lines: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
+def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
     """(line_key) of each distinct line that matches a different line whose first place is earlier."""
-    sets = lines.select("line_key", shingle_set(F.col("line")).alias("shingles"))
-    size = F.size("ranked")
-    prefix = F.slice("ranked", 1, (size - F.ceil(size * similarity) + 1).cast("int"))
-    heads = _by_rarity(sets).select("line_key", size.cast("short").alias("size"), F.posexplode(prefix).alias("at", "token"))
-    heads = stored(heads.select("token", "line_key", "size", F.col("at").cast("short").alias("at")).distinct(),
-                   f"{run_dir}/heads")
-    shared = stored(heads.groupBy("token").count().where(F.col("count") > 1).select("token"), f"{run_dir}/shared")
-    heads = heads.join(shared, "token", "left_semi")
+    heads = line_heads(texts, rarity_levels(texts), similarity).repartition("token").distinct()
+    sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    heads = stored(heads.withColumn("sharers", sharers).where("sharers > 1").drop("sharers"), f"{run_dir}/heads")
     a, b = heads.alias("a"), heads.alias("b")
     both = F.col("a.size") + F.col("b.size")
-    reach = F.least("a.at", "b.at") + 1 + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) - 1
+    reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_key") < F.col("b.line_key"))
                    & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity)
                    & (reach >= both * (similarity / (1 + similarity)) - 1e-9))
-    pairs = stored(pairs.select(F.col("a.line_key").alias("one"), F.col("b.line_key").alias("other")).distinct(),
-                   f"{run_dir}/pairs")
+    # What two sets share beyond both heads is in the rest of one of them, which is shorter than size * similarity.
+    rest = F.ceil(F.greatest("size1", "size2") * similarity - 1e-9) - 1
+    pairs = pairs.groupBy(F.col("a.line_key").alias("one"), F.col("b.line_key").alias("other"), F.col("a.size").alias(
+        "size1"), F.col("b.size").alias("size2")).agg(F.count(F.lit(1)).alias("shared"))
+    enough = F.col("shared") + rest >= (F.col("size1") + F.col("size2")) * (similarity / (1 + similarity)) - 1e-9
+    pairs = stored(pairs.where(enough).select("one", "other"), f"{run_dir}/pairs")
 
     asked = pairs.select(F.col("one").alias("line_key")).union(pairs.select("other")).distinct()
-    asked = stored(first.join(asked, "line_key", "left_semi"), f"{run_dir}/asked")
-    full = stored(lines.where(_maybe_in(asked)(F.col("line_key"))).join(asked.select("line_key", F.col("first").alias("place")), ["line_key", "place"])
-                  .select("line_key", "place", shingle_set(F.col("line")).alias("shingles"))
-                  .dropDuplicates(["line_key"]), f"{run_dir}/sets")
+    asked = stored(first.join(asked, "line_key", "left_semi").select("line_key", F.col("first").alias("place")),
+                   f"{run_dir}/asked")
+    full = line_sets(texts, asked)
     one = full.select(F.col("line_key").alias("one"), F.col("place").alias("place1"), F.col("shingles").alias("set1"))
     other = full.select(F.col("line_key").alias("other"), F.col("place").alias("place2"), F.col("shingles").alias("set2"))
     common = F.size(F.array_intersect("set1", "set2"))
@@ -112,9 +250,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     and text are one document. Documents without such lines have no row here.
     """
     run_dir = new_run_dir(docs.sparkSession, "line-dedup")
-    lines = text_lines(docs)
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    lines = stored(text_lines(texts), f"{run_dir}/lines")
     first = stored(lines.groupBy("line_key").agg(F.min("place").alias("first")), f"{run_dir}/first")
-    similar = stored(similar_lines(lines, first, run_dir, similarity).withColumn("similar", F.lit(True)),
+    similar = stored(similar_lines(texts, first, run_dir, similarity).withColumn("similar", F.lit(True)),
                      f"{run_dir}/similar")
     known = stored(first.join(similar, "line_key", "left"), f"{run_dir}/known")
     gone = lines.select("place", "line_key").join(known, "line_key").where(

@@ -44,6 +44,23 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble((sums[ends] - sums[starts]) * UP[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of ``data``; ranges are in order, don't overlap and may have any length."""
+    out, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        a = int(starts[i])
+        j = int(np.searchsorted(ends, a + BLOCK, "right"))
+        if j > i:
+            out[i:j] = range_hashes(running_sums(data[a:ends[j - 1]]), starts[i:j] - a, ends[i:j] - a)
+        else:  # one range longer than a block
+            j = i + 1
+            parts = (int(running_sums(data[b:min(b + BLOCK, ends[i])])[-1]) * pow(BASE, a - b, 1 << 64)
+                     for b in range(a, int(ends[i]), BLOCK))
+            out[i:j] = scramble(np.array([sum(parts) % (1 << 64)], np.uint64))
+        i = j
+    return out
+
+
 def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     """The hash of every run of ``width`` bytes."""
     return scramble((sums[width:] - sums[:-width]) * UP[:len(sums) - width])
