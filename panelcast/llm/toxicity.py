@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import id_bucket, read_table, stored
-from panelcast.llm.words import batch_words
+from panelcast.llm.words import batch_words, text_blocks
 from panelcast.session import new_run_dir
 
 #: Words that name groups of people. The words of a line are swapped for each other.
@@ -134,10 +134,12 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, owner, code = text_features(batch.column(1))
-            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(names, pa.string()).take(pa.array(code)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), words], ["toxic", "words"])
+            for start, texts in text_blocks(batch.column(1)):
+                names, owner, code = text_features(texts)
+                ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(ends), pa.array(names, pa.string()).take(pa.array(code)))
+                toxic = batch.column(0).slice(start, len(texts)).cast(pa.int32())
+                yield pa.RecordBatch.from_arrays([toxic, words], ["toxic", "words"])
 
     run_dir = new_run_dir(labelled.sparkSession, "toxicity")
     texts = stored(sample.mapInArrow(list_words, "toxic int, words array<string>"), f"{run_dir}/texts")
@@ -175,9 +177,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         model = shared.value
-        names, owner, code = text_features(texts)
-        weight = np.array([model.weights.get(w, 0.0) for w in names], float)
-        logit = np.bincount(owner, weight[code], len(texts)) + model.bias
+        logit = np.full(len(texts), model.bias)
+        for start, block in text_blocks(texts):
+            names, owner, code = text_features(block)
+            weight = np.array([model.weights.get(w, 0.0) for w in names], float)
+            logit[start:start + len(block)] += np.bincount(owner, weight[code], len(block))
         return pd.Series(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
     return docs.withColumn(to, score(text_col))

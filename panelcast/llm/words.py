@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Longer runs of letters are cut into words of this many letters.
 LONGEST_WORD = 40
+#: Bytes of text that are cut into words at a time; a longer text is a block of its own.
+BLOCK_BYTES = 2_000_000
 
 
 class WordBatch(NamedTuple):
@@ -22,6 +25,15 @@ class WordBatch(NamedTuple):
     texts: int
 
 
+def text_blocks(texts: pd.Series | pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """(position, texts) of consecutive blocks of about ``BLOCK_BYTES``, which bound the memory for a batch of long texts."""
+    array = texts if isinstance(texts, pa.Array) else pa.Array.from_pandas(texts, type=pa.large_string())
+    size = np.cumsum(pc.fill_null(pc.binary_length(array), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.unique(size // BLOCK_BYTES, return_index=True)[1].tolist()
+    for start, end in zip(starts, [*starts[1:], len(array)]):
+        yield start, array.slice(start, end - start)
+
+
 def batch_words(texts: pd.Series | pa.Array) -> WordBatch:
     """Lower-case runs of letters of every text, in order; a null text has none."""
     array = texts if isinstance(texts, pa.Array) else pa.Array.from_pandas(texts, type=pa.large_string())
