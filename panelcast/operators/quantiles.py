@@ -1,17 +1,13 @@
 """Exact interpolated percentiles per group that never hold a large group in one task.
 
-Spark's ``percentile`` aggregate keeps every distinct value of a group in
-one buffer. That is fine while groups are small, and the operator uses it
-after checking the largest group against ``IN_TASK_LIMIT``. Beyond that it
-ranks values with a distributed sort:
+Equal values of a group are counted first, so a very common value is one row. Then:
 
-1. sort by (group, value) with range partitioning, checkpointed so later
-   passes see the same partitions;
-2. count rows per (partition, group), one small row each, and turn the
-   counts into each partition's starting rank per group;
-3. number rows within (partition, group) and add the starting rank;
-4. keep only the ranks each percentile needs (two per percentile and group)
-   and interpolate.
+1. sort the counted values by (group, value) with range partitioning, checkpointed so
+   later passes see the same partitions;
+2. add up the counts per (partition, group), one small row each, and turn the sums into
+   each partition's starting rank per group;
+3. add running counts within (partition, group), which gives the ranks that each value takes;
+4. keep the values at the two ranks beside each percentile and interpolate.
 
 A hot group simply spans many range partitions, so no task ever holds more
 than one partition's rows.
@@ -28,9 +24,6 @@ from pyspark.sql.window import Window
 
 from panelcast.session import ensure_checkpoint_dir
 
-# Largest group whose values one task may hold for Spark's own ``percentile``.
-IN_TASK_LIMIT = 1_000_000
-
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where null keys match each other (a null position is its own group)."""
@@ -41,49 +34,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
 
 
-def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str | Column, probs: Sequence[float],
-                      in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str | Column, probs: Sequence[float]) -> DataFrame:
     """Per group: ``n`` non-null values and ``q0..qk``, the interpolated percentiles at position p·(n-1).
 
     Groups with no non-null value are absent. Nulls in group columns form their own group.
     """
     groups = list(groups)
-    probs = [float(p) for p in probs]
     v = F.col(f"`{value}`") if isinstance(value, str) else value
-    vals = df.select(*[F.col(f"`{g}`") for g in groups], v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = vals.groupBy(*groups).agg(F.count("*").alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    qcols = [f"q{i}" for i in range(len(probs))]
-    if largest <= in_task_limit:
-        agg = vals.groupBy(*groups).agg(
-            F.count("*").alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"))
-        return agg.select(*groups, "n", *[F.col("_q")[i].alias(q) for i, q in enumerate(qcols)])
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    counted = (df.select(*[F.col(f"`{g}`") for g in groups], v.cast("double").alias("_v"))
+               .where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.count("*").alias("_c")))
+    ensure_checkpoint_dir(df.sparkSession)
     order = [*[F.col(g).asc_nulls_first() for g in groups], F.col("_v").asc()]
-    ranged = vals.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
-    ranged = ranged.select("*", F.spark_partition_id().alias("_part"))
-    counts = ranged.groupBy("_part", *groups).agg(F.count("*").alias("_c"))
-    starts = counts.select(
-        "_part", *groups,
-        (F.sum("_c").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_c")).alias("_start"))
-    local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy("_v")) - 1
-    numbered = ranged.select("*", local.alias("_local"))
-    ranked = _null_safe_join(numbered, starts, ["_part", *groups]).select(
-        *groups, "_v", (F.col("_start") + F.col("_local")).alias("_rank"))
+    ranged = counted.repartitionByRange(*order).checkpoint().select("*", F.spark_partition_id().alias("_part"))
+
+    whole, parts = Window.partitionBy(*groups), ranged.groupBy("_part", *groups).agg(F.sum("_c").alias("_c"))
+    starts = parts.select("_part", *groups, F.sum("_c").over(whole).alias("n"),
+                          (F.sum("_c").over(whole.orderBy("_part")) - F.col("_c")).alias("_start"))
+    running = F.sum("_c").over(Window.partitionBy("_part", *groups).orderBy("_v"))
+    ranked = _null_safe_join(ranged.withColumn("_running", running), starts, ["_part", *groups])
+    end = F.col("_start") + F.col("_running")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_c")), F.col("_v")))
 
-    positions = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    wanted = sizes.select(*groups, "n", F.array_distinct(F.array(
-        *[F.floor(pos).cast("long") for pos in positions], *[F.ceil(pos).cast("long") for pos in positions]
-    )).alias("_need"))
-    picked = _null_safe_join(ranked, wanted, groups).where(F.array_contains("_need", F.col("_rank")))
-    at = picked.groupBy(*groups).agg(F.first("n").alias("n"),
-                                     F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
-    out = []
-    for pos, q in zip(positions, qcols):
-        lo, hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        low_value = F.element_at("_at", lo)
-        out.append((low_value + (pos - lo) * (F.element_at("_at", hi) - low_value)).alias(q))
-    return at.select(*groups, "n", *out)
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    picked = ranked.groupBy(*groups, "n").agg(
+        *[value_at(F.floor(at)).alias(f"_low{i}") for i, at in enumerate(places)],
+        *[value_at(F.ceil(at)).alias(f"_high{i}") for i, at in enumerate(places)])
+    return picked.select(*groups, "n", *[
+        (F.col(f"_low{i}") + (at - F.floor(at)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i, at in enumerate(places)])

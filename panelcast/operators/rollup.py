@@ -85,6 +85,20 @@ def injury_summary(reports: DataFrame) -> DataFrame:
     return summarize_absence_weeks(absence_weeks(reports))
 
 
+def late_revisions(reports: DataFrame) -> DataFrame:
+    """Injury weeks per player and season whose status changed after the first report.
+
+    The first report of a week is its entries with the earliest modification time. The
+    week is revised if a status that none of them has shows up later; null is a status too.
+    """
+    entries = reports.where((F.col("game_type") == "REG") & F.col("gsis_id").isNotNull())
+    statuses = entries.groupBy(F.col("gsis_id").alias("player_id"), "season", "week", "report_status").agg(
+        F.min("date_modified").alias("first_seen"))
+    weeks = statuses.groupBy("player_id", "season", "week").agg(
+        (F.max("first_seen") > F.min("first_seen")).alias("revised"))
+    return weeks.groupBy("player_id", "season").agg(F.count_if("revised").alias("revised_weeks"))
+
+
 # Stat types kept from the college feed, per category, with their wide names.
 COLLEGE_STAT_MAP = {
     "receiving": {"YDS": "rec_yards", "TD": "rec_tds", "REC": "rec_atts"},

@@ -44,9 +44,10 @@ MODEL_READY_COLUMNS = tuple(dict.fromkeys(MODEL_ID_COLUMNS + MODEL_LABEL_COLUMNS
 
 # -- inputs --------------------------------------------------------------------------------
 def clean_panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean panel behind the session's modelling table."""
+    """The stored clean panel behind the session's modelling table; columns of absent feeds are left out."""
     _, store = model_ready_table(spark, data_dir)
-    return store.read_table(CLEAN_PANEL_TABLE, list(CLEAN_PANEL_COLUMNS))
+    panel = store.read_table(CLEAN_PANEL_TABLE)
+    return panel.select(*[c for c in CLEAN_PANEL_COLUMNS if c in panel.columns])
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,11 @@ def panel_counts_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("season", F.col("position").asc_nulls_first())
 
 
+def position_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-panel rows per position, most frequent first."""
+    return profile.value_counts(clean_panel_table(spark, data_dir), "position").withColumnRenamed("count", "rows")
+
+
 def points_histogram_by_position(spark: SparkSession, data_dir: str, bins: int = 30,
                                  value: str = "fantasy_points_ppr") -> DataFrame:
     """Equal-width histogram of season points per skill position, with median and size."""
@@ -272,7 +278,7 @@ def feed_smoke_checks(spark: SparkSession, data_dir: str, store: TableStore | No
             ("draft_pick_positive", v(F.col("draft_pick").isNull() | (F.col("draft_pick") <= 0))),
             ("draft_round_range", v((F.col("draft_round") < 1) | (F.col("draft_round") > 7))),
             ("draft_college_id", _flag(F.coalesce(
-                F.count("cfb_player_id") / F.count("*") <= 0.3, F.lit(True)))),
+                F.try_divide(F.count("cfb_player_id"), F.count("*")) <= 0.3, F.lit(True)))),
         ]),
         _table_rules(combine, [("combine_forty_range",
                                 v((F.col("combine_forty") < 4.0) | (F.col("combine_forty") > 5.5)))]),

@@ -55,17 +55,6 @@ def _store(spark: SparkSession, store: TableStore | None, job: str) -> TableStor
     return store if store is not None else TableStore(spark, new_run_dir(spark, job))
 
 
-def _empty(spark: SparkSession, columns_ddl: str) -> DataFrame:
-    return spark.createDataFrame([], columns_ddl)
-
-
-def _read_back(spark, store, table, columns, periods, schema_df, period: str = "season") -> DataFrame:
-    df = store.read_periods(table, list(columns), periods, period=period)
-    if df is None:
-        return schema_df.select(*columns).limit(0)
-    return df
-
-
 def land_season_stats(spark: SparkSession, data_dir: str, seasons: Iterable[int] = DEFAULT_SEASONS,
                       force: bool = False, store: TableStore | None = None) -> DataFrame:
     """Regular-season seasonal rows, one per (player_id, season), NaN as null, stored by season."""
@@ -73,7 +62,7 @@ def land_season_stats(spark: SparkSession, data_dir: str, seasons: Iterable[int]
     feed = read_feed(spark, data_dir, "season_stats")
     store.load_periods(SEASONAL_TABLE, lambda todo: land_period_rows(feed, ["player_id", "season"], todo),
                        seasons, force=force)
-    return _read_back(spark, store, SEASONAL_TABLE, SEASON_COLUMNS, seasons, feed)
+    return store.read_periods(SEASONAL_TABLE, SEASON_COLUMNS, seasons)
 
 
 def land_weekly_stats(spark: SparkSession, data_dir: str, seasons: Iterable[int] = DEFAULT_SEASONS,
@@ -84,7 +73,7 @@ def land_weekly_stats(spark: SparkSession, data_dir: str, seasons: Iterable[int]
     store.load_periods(WEEKLY_TABLE,
                        lambda todo: land_period_rows(feed, ["player_id", "season", "week"], todo),
                        seasons, force=force)
-    return _read_back(spark, store, WEEKLY_TABLE, WEEKLY_COLUMNS, seasons, feed)
+    return store.read_periods(WEEKLY_TABLE, WEEKLY_COLUMNS, seasons)
 
 
 def land_draft_picks(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -134,12 +123,16 @@ def build_adp_board(spark: SparkSession, data_dir: str, season: int = 2024, forc
             .orderBy("search_rank", F.col("sleeper_id").try_cast("long"), "sleeper_id"))
 
 
-def parse_stat_payloads(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """One stats map per (sleeper_id, season) from the newest usable response, else an empty map."""
+def parse_stat_payloads(spark: SparkSession, data_dir: str, force: bool = False,
+                        store: TableStore | None = None) -> DataFrame:
+    """One stats map per (sleeper_id, season) from the newest usable response, else an empty map; stored by season."""
     store = _store(spark, store, "player-stats")
-    stats = latest_stats_per_key(read_feed(spark, data_dir, "stat_payloads"))
-    store.write_table(stats, PLAYER_STATS_TABLE, "replace", partition_by="season")
-    return store.read_table(PLAYER_STATS_TABLE, ["sleeper_id", "season", "stats"])
+    responses = read_feed(spark, data_dir, "stat_payloads")
+    seasons = feed_seasons(responses)
+    store.load_periods(PLAYER_STATS_TABLE,
+                       lambda todo: latest_stats_per_key(responses.where(F.col("season").isin(todo))),
+                       seasons, force=force)
+    return store.read_periods(PLAYER_STATS_TABLE, ["sleeper_id", "season", "stats"], seasons)
 
 
 def feed_seasons(feed: DataFrame) -> list[int]:
@@ -157,8 +150,7 @@ def build_snap_counts(spark: SparkSession, data_dir: str, seasons: Iterable[int]
     store.load_periods(SNAPS_TABLE,
                        lambda todo: snap_share_by_player(snaps.where(F.col("season").isin(todo)), crosswalk),
                        seasons, force=force)
-    return _read_back(spark, store, SNAPS_TABLE, ("player_id", "season", "avg_snap_pct"), seasons,
-                      _empty(spark, "player_id string, season int, avg_snap_pct double"))
+    return store.read_periods(SNAPS_TABLE, ("player_id", "season", "avg_snap_pct"), seasons)
 
 
 def build_injury_summary(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None,
@@ -170,8 +162,7 @@ def build_injury_summary(spark: SparkSession, data_dir: str, seasons: Iterable[i
     store.load_periods(INJURIES_TABLE,
                        lambda todo: injury_summary(reports.where(F.col("season").isin(todo))),
                        seasons, force=force)
-    return _read_back(spark, store, INJURIES_TABLE, ("player_id", "season", "games_missed", "ir_flag"),
-                      seasons, _empty(spark, "player_id string, season int, games_missed bigint, ir_flag int"))
+    return store.read_periods(INJURIES_TABLE, ("player_id", "season", "games_missed", "ir_flag"), seasons)
 
 
 def college_history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +185,7 @@ def build_college_history(spark: SparkSession, data_dir: str, draft_seasons: Ite
         draft_seasons = [r[0] + 1 for r in pages.select("year").distinct().collect() if r[0] is not None]
     store.load_periods(COLLEGE_TABLE, lambda todo: history.where(F.col("draft_season").isin(todo)),
                        draft_seasons, period="draft_season", force=force)
-    return _read_back(spark, store, COLLEGE_TABLE, COLLEGE_HISTORY_COLUMNS, draft_seasons, history,
-                      period="draft_season")
+    return store.read_periods(COLLEGE_TABLE, COLLEGE_HISTORY_COLUMNS, draft_seasons, period="draft_season")
 
 
 # Reference SQL (DuckDB, raw feeds as tables of their names) for the injury roll-up.

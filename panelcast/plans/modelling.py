@@ -1,8 +1,9 @@
 """Modelling stage jobs and the reports built on a modelling run.
 
 A run (split, preprocessing, five candidates, selection, ranking, saved
-model) is trained once per data folder and session and its stored outputs
-serve every report below, instead of retraining per report.
+model) is trained once per session and state of the feeds, and its stored outputs
+serve every report below, instead of retraining per report. When a feed's files
+change, the next report trains anew.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from panelcast.ml.training import score_with_saved_model as _score
 from panelcast.operators.rank import top_k, top_k_per_group
 from panelcast.plans.panel import build_model_ready
 from panelcast.session import new_run_dir
+from panelcast.sources.feeds import feeds_version
 from panelcast.sources.store import TableStore
 from panelcast.spec import ADDED_FEATURES, FEATURE_COLUMNS, FIRST_ITERATION_FEATURES
 
@@ -27,11 +29,11 @@ PREDICTION_COLUMNS = ("player_id", "season", "split", "actual", "predicted")
 
 
 def _key(spark: SparkSession, data_dir: str, variant: str):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), feeds_version(spark, data_dir), variant)
 
 
 def model_ready_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TableStore]:
-    """The stored modelling table of this data folder (built once per session)."""
+    """The stored modelling table of this data folder (built once per session and state of the feeds)."""
     key = _key(spark, data_dir, "ready")
     if key not in _READY:
         store = TableStore(spark, new_run_dir(spark, "modelling"))

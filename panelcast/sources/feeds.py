@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.sources.schemas import feed_schema
+from panelcast.sources.schemas import FEED_SCHEMAS, feed_schema
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -28,11 +28,16 @@ def read_optional_feed(spark: SparkSession, data_dir: str, name: str) -> DataFra
         return None
 
 
-def scan_periods(df: DataFrame, periods: Iterable[int] | None, period: str = "season") -> DataFrame:
-    """Keep the requested periods; the filter reaches the Parquet scan (and partition pruning)."""
-    if periods is None:
-        return df
-    return df.where(F.col(period).isin(sorted({int(p) for p in periods})))
+def feeds_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of any feed is added, removed or rewritten. File contents are not read."""
+    listed = []
+    for name in FEED_SCHEMAS:
+        try:
+            files = spark.read.format("binaryFile").load(feed_path(data_dir, name))
+        except AnalysisException:  # an absent feed
+            continue
+        listed.append(files.select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return reduce(DataFrame.unionByName, listed).agg(F.bit_xor("file")).first()[0] if listed else 0
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -2,21 +2,37 @@
 
 Period tables are partitioned by their period column and written with dynamic
 partition overwrite, so a forced or resumed load replaces exactly the periods
-it writes. A small manifest records which periods finished; a period counts as
-stored only after its write committed, so a job stopped part way redoes the
-unfinished periods and never duplicates rows.
+it writes. A small manifest records which periods finished, which of them have
+rows, and the table's columns. A period counts as stored only after its write
+committed, so a job stopped part way redoes the unfinished periods and never
+duplicates rows. A period that a forced load finds empty reads as empty, and a
+table without rows keeps its columns.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# One row per finished period, and one without a period for the table itself.
+MANIFEST_SCHEMA = "period int, has_rows boolean, period_column string, columns string"
+
+
+class PeriodManifest(NamedTuple):
+    """Finished periods (with whether they have rows), the partition column and the table's columns."""
+
+    periods: dict[int, bool]
+    column: str | None
+    schema: StructType | None
+
 
 class TableStore:
     """Named Parquet tables under one shared root folder."""
@@ -50,7 +66,12 @@ class TableStore:
 
     def read_table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read a whole stored table, columns in the given order when listed."""
-        df = self.spark.read.parquet(self.path(name))
+        known = self._manifest(name)
+        if known.schema is None:
+            df = self.spark.read.parquet(self.path(name))
+        else:
+            df = self.spark.read.schema(known.schema).parquet(self.path(name)).where(
+                F.col(known.column).isin([p for p, has_rows in known.periods.items() if has_rows]))
         return df.select(*columns) if columns else df
 
     def snapshot(self, name: str, build: Callable[[], DataFrame], force: bool = False) -> DataFrame:
@@ -62,42 +83,52 @@ class TableStore:
         return self.read_table(name)
 
     # -- period tables --------------------------------------------------------
-    def stored_periods(self, name: str) -> set[int]:
-        """Periods whose load finished (a bounded list: one value per period)."""
+    def _manifest(self, name: str) -> PeriodManifest:
         try:
-            rows = self.spark.read.parquet(self._manifest_path(name)).collect()
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_path(name)).collect()
         except AnalysisException:
-            return set()
-        return {int(r[0]) for r in rows}
+            rows = []
+        table = next((r for r in rows if r["period"] is None), None)
+        if table is None:
+            return PeriodManifest({}, None, None)
+        return PeriodManifest({r["period"]: r["has_rows"] for r in rows if r["period"] is not None},
+                              table["period_column"], StructType.fromJson(json.loads(table["columns"])))
+
+    def stored_periods(self, name: str) -> set[int]:
+        """Periods whose load finished (a bounded list: one value per period)."""
+        return set(self._manifest(name).periods)
 
     def load_periods(self, name: str, build: Callable[[list[int]], DataFrame],
                      periods: Iterable[int], period: str = "season",
                      force: bool = False) -> list[int]:
         """Load the requested periods not stored yet (all requested ones when forced).
 
-        ``build(todo)`` returns the rows of those periods. Returns the periods written.
+        ``build(todo)`` returns the rows of those periods. Loads may differ in their
+        columns: the table has all of them, null where a period lacks one. Returns
+        the periods written.
         """
         requested = sorted({int(p) for p in periods})
-        done = self.stored_periods(name)
-        todo = requested if force else [p for p in requested if p not in done]
-        if todo:
+        known = self._manifest(name)
+        todo = requested if force else [p for p in requested if p not in known.periods]
+        if todo or known.schema is None:
             rows = build(todo).where(F.col(period).isin(todo))
-            (rows.write.mode("overwrite")
+            seen = Observation()
+            (rows.observe(seen, F.count("*").alias("rows"),
+                          *[F.count_if(F.col(period) == p).alias(f"rows_{p}") for p in todo])
+             .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(period)
              .parquet(self.path(name)))
-            finished = sorted(done | set(todo))
-            (self.spark.createDataFrame([(p,) for p in finished], f"{period} int")
+            found = seen.get
+            finished = known.periods | {p: found[f"rows_{p}"] > 0 for p in todo}
+            fields = {f.name: f for f in [*(known.schema or []), *rows.schema]}
+            entries = [(None, None, period, StructType(list(fields.values())).json())]
+            entries += [(p, has_rows, None, None) for p, has_rows in sorted(finished.items())]
+            (self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
              .coalesce(1).write.mode("overwrite").parquet(self._manifest_path(name)))
         return todo
 
-    def read_periods(self, name: str, columns: list[str], periods: Iterable[int] | None = None,
+    def read_periods(self, name: str, columns: list[str], periods: Iterable[int],
                      period: str = "season") -> DataFrame:
-        """Read a period table back in column order; the period filter prunes partitions."""
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        if periods is not None:
-            df = df.where(F.col(period).isin(sorted({int(p) for p in periods})))
-        return df.select(*columns)
+        """Read periods of a table back in column order; the period filter prunes partitions."""
+        return self.read_table(name).where(F.col(period).isin(sorted({int(p) for p in periods}))).select(*columns)

@@ -1,4 +1,4 @@
-"""Exact percentiles: the distributed path equals Spark's in-task percentile and numpy."""
+"""Exact percentiles: the same values as numpy."""
 
 import random
 
@@ -22,11 +22,10 @@ def _as_dict(df, probs):
     return {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("limit", [10**9, 0], ids=["in_task", "distributed"])
-def test_percentiles_match_numpy(spark, values, limit):
+def test_percentiles_match_numpy(spark, values):
     rows, df = values
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = _as_dict(exact_percentiles(df, ["g"], "v", probs, in_task_limit=limit), probs)
+    got = _as_dict(exact_percentiles(df, ["g"], "v", probs), probs)
     assert "empty" not in got
     for g in ("hot", "small", None, "one"):
         arr = np.array([v for k, v in rows if k == g and v is not None])

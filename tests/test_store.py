@@ -37,3 +37,18 @@ def test_gather_manifest_is_stable_on_rerun(spark, sf0001):
     assert first == second
     feeds = {f for f, _, _ in first}
     assert feeds == {t for t, _ in gathering.MANIFEST_PERIODS}
+
+
+def test_forced_load_empties_a_season_and_keeps_the_columns(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-forced"))
+    old = spark.createDataFrame([("a", 2020), ("b", 2021)], "player string, season int")
+    new = spark.createDataFrame([("c", 2021, 5)], "player string, season int, points int")
+    store.load_periods("t", lambda todo: old, [2020, 2021])
+    store.load_periods("t", lambda todo: new, [2020], force=True)
+    assert [tuple(r) for r in store.read_table("t", ["player", "season", "points"]).collect()] == [("b", 2021, None)]
+    store.load_periods("t", lambda todo: new, [2021], force=True)
+    assert [tuple(r) for r in store.read_table("t", ["player", "season", "points"]).collect()] == [("c", 2021, 5)]
+    assert store.stored_periods("t") == {2020, 2021}
+    store.load_periods("none", lambda todo: old, [])
+    assert store.read_table("none").columns == ["player", "season"]
+    assert store.read_table("none").collect() == []
