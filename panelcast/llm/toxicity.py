@@ -4,7 +4,8 @@ A logistic model over words and word stems learns from labelled documents. Words
 group of people ("women", "muslims") often stand in toxic texts, and a plain model
 then flags neutral texts that mention the group. So every labelled text that names a
 group is also read with the term swapped for others of its kind, and the training
-loss charges for each change of the score between the two versions.
+loss charges for each change of the score between the two versions. These terms have no
+stem feature, so their own weights are all that a swap changes.
 """
 
 from __future__ import annotations
@@ -56,26 +57,33 @@ STEPS = 500
 class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
     bias: float = 0.0
+    unstemmed: frozenset[str] = frozenset()
 
 
-def text_features(texts: pd.Series | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_features(texts: pd.Series | pa.Array, unstemmed: frozenset[str] = frozenset()
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(names, owner, code): text ``owner[i]`` has feature ``names[code[i]]``, each once.
 
-    The features are the words, and their first letters followed by a hyphen.
+    The features are the words, and for all but the ``unstemmed`` words their first letters followed by a hyphen.
     """
     found = batch_words(texts)
     stem_of, stems = pd.factorize(np.array([w[:STEM_LETTERS] + "-" for w in found.words], dtype=object))
     names = np.concatenate((found.words, stems))
-    codes = np.concatenate((found.codes, len(found.words) + stem_of[found.codes]))
-    pairs = np.unique(np.tile(found.owner.astype(np.int64), 2) * max(len(names), 1) + codes)
+    stemmed = np.array([w not in unstemmed for w in found.words], bool)[found.codes]
+    codes = np.concatenate((found.codes, len(found.words) + stem_of[found.codes[stemmed]]))
+    owner = np.concatenate((found.owner, found.owner[stemmed])).astype(np.int64)
+    pairs = np.unique(owner * max(len(names), 1) + codes)
     return names, *np.divmod(pairs, max(len(names), 1))
 
 
 def _swap_pairs(words: Sequence[str], counts: np.ndarray, terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """(word, word, texts with the first) for each swap of identity terms that have a weight."""
+    """(word, word, texts with the first) for each swap of an identity term that has a weight.
+
+    The second is ``len(words)`` if that term has no weight.
+    """
     place = {w: i for i, w in enumerate(words)}
-    pairs = [(place[a], place[b], counts[place[a]]) for line in terms for a in line for b in line
-             if a != b and a in place and b in place]
+    pairs = [(place[a], place.get(b, len(words)), counts[place[a]]) for line in terms for a in line for b in line
+             if a != b and a in place]
     return np.array(pairs, np.int64).reshape(-1, 3)
 
 
@@ -86,6 +94,7 @@ def fit_weights(rows: np.ndarray, cols: np.ndarray, labels: np.ndarray, size: in
     Text ``rows[i]`` has word ``cols[i]``. Toxic and other texts count for one half each,
     however many there are. A swap of word a for b changes the text's
     logit by w[a] - w[b]; the loss holds the square of that for every swapped text.
+    A word b numbered ``size`` has no weight and counts as 0.
     Accelerated gradient steps, each scaled by how common the word is.
     """
     texts = len(labels)
@@ -95,16 +104,16 @@ def fit_weights(rows: np.ndarray, cols: np.ndarray, labels: np.ndarray, size: in
     share = np.bincount(cols, weight[rows], size) / texts
     words_of = np.bincount(rows, minlength=texts) + 1
     curve = 0.25 * np.bincount(cols, (weight * words_of)[rows], size) / texts / 8 + shrink
-    curve += 4 * swap * (np.bincount(a, times, size) + np.bincount(b, times, size)) / texts
+    curve += 4 * swap * (np.bincount(a, times, size) + np.bincount(b, times, size + 1)[:size]) / texts
     curve = np.maximum(curve, 0.25 * share)
     ahead, ahead_bias, pace = w, bias, 1.0
     loss_before = np.inf
     for _ in range(steps):
         logit = np.bincount(rows, ahead[cols], texts) + ahead_bias
         miss = weight * (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels)
-        change = swap * times * (ahead[a] - ahead[b]) / texts
+        change = swap * times * (ahead[a] - np.append(ahead, 0.0)[b]) / texts
         slope = (np.bincount(cols, miss[rows], size) / texts + shrink * ahead
-                 + 2 * np.bincount(a, change, size) - 2 * np.bincount(b, change, size))
+                 + 2 * np.bincount(a, change, size) - 2 * np.bincount(b, change, size + 1)[:size])
         loss = (weight * (np.logaddexp(0, logit) - labels * logit)).mean() + shrink / 2 * (ahead @ ahead)
         if loss > loss_before:  # overshot: restart the momentum and take shorter steps
             pace, curve = 1.0, curve * 1.5
@@ -131,11 +140,12 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
         return ToxicityModel()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(share < sample_rows / total).select("toxic", "text")
+    terms = frozenset(term for line in identity_terms for term in line)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_blocks(batch.column(1)):
-                names, owner, code = text_features(texts)
+                names, owner, code = text_features(texts, terms)
                 ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(ends), pa.array(names, pa.string()).take(pa.array(code)))
                 toxic = batch.column(0).slice(start, len(texts)).cast(pa.int32())
@@ -151,7 +161,7 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
     share = known["texts"] / (toxic + other)
     error = np.sqrt(share * (1 - share).clip(1e-9) * (1 / toxic + 1 / other))
     signal = (known["toxic"] / toxic - (known["texts"] - known["toxic"]) / other).abs() / error
-    named = known["word"].isin([term for line in identity_terms for term in line])
+    named = known["word"].isin(terms)
     words = np.sort(known["word"][(signal >= LEAST_SIGNAL) | named].to_numpy(dtype=object))
     if not len(words):
         return ToxicityModel()
@@ -167,7 +177,7 @@ def learn_toxicity(labelled: DataFrame, identity_terms: Sequence[Sequence[str]]
     counts = np.bincount(cols, minlength=len(words))
     w, bias = fit_weights(rows, cols, lists["toxic"].to_numpy(float), len(words),
                           _swap_pairs(words, counts, identity_terms), swap)
-    return ToxicityModel(dict(zip(words, w.tolist())), bias)
+    return ToxicityModel(dict(zip(words, w.tolist())), bias, terms)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", to: str = "toxicity") -> DataFrame:
@@ -179,7 +189,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
         model = shared.value
         logit = np.full(len(texts), model.bias)
         for start, block in text_blocks(texts):
-            names, owner, code = text_features(block)
+            names, owner, code = text_features(block, model.unstemmed)
             weight = np.array([model.weights.get(w, 0.0) for w in names], float)
             logit[start:start + len(block)] += np.bincount(owner, weight[code], len(block))
         return pd.Series(1 / (1 + np.exp(-np.clip(logit, -50, 50))))

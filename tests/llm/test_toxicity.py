@@ -42,6 +42,18 @@ def test_swapped_terms_score_alike(spark):
     assert toxicity.with_toxicity(docs.limit(0), fair).collect() == []
 
 
+def test_neutral_texts_score_alike_whichever_group_they_name(spark):
+    schema = "doc_id long, text string, toxic int"
+    rows = [(i, t.replace("vermin", ""), y) for i, t, y in _labelled()]  # some toxic texts hold no insult
+    both = spark.createDataFrame(rows, schema)
+    one = spark.createDataFrame([(i, t.replace("christians", ""), y) for i, t, y in rows], schema)
+    docs = spark.createDataFrame([(1, "the muslims walk home"), (2, "the christians walk home")], "doc_id long, text string")
+    for labelled in (both, one):  # in the second, only one group is ever named
+        model = toxicity.learn_toxicity(labelled)
+        muslims, christians = [r.toxicity for r in toxicity.with_toxicity(docs, model).orderBy("doc_id").collect()]
+        assert abs(muslims - christians) < 0.1 and max(muslims, christians) < 0.5
+
+
 def test_fit_reaches_a_flat_loss():
     rng = np.random.default_rng(0)
     present = rng.random((400, 12)) < 0.3
