@@ -1,6 +1,7 @@
 """Secret scans: find long tokens in texts, and tell secrets from look-alikes with a random forest.
 
-Every long run of letters, digits and a few signs is a candidate. The forest learns from
+Every long run of letters, digits and a few signs is a candidate, and so is a shorter value
+that the text calls a password, token or key. The forest learns from
 labelled findings which candidates are secrets: from their length, how often letters,
 digits and cases alternate, how much of them known words cover, the path of the text,
 and the words beside them. All of it is Spark expressions and pyspark.ml stages.
@@ -16,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
-VALUE = rf"([A-Za-z0-9+/_\-]{{{LEAST_LENGTH},}}={{0,2}})[^A-Za-z0-9+/_=\-]*$"
+RUN = r"[A-Za-z0-9+/_\-]"
+#: Signs of padding belong to a run, unless another value follows them.
+LONG_VALUE = rf"{RUN}{{{LEAST_LENGTH},}}+(?:={{1,2}}(?![\"']?[A-Za-z0-9+/_\-=]))?"
+SECRET_NAMES = r"(?i:passw|passphrase|pwd|token|secret|credential|(?:api|access|private).?key)"
+#: A shorter value has at least four characters and stands behind such a name and a sign.
+NAMED_VALUE = (rf"(?<=[:=\"'])(?<={SECRET_NAMES}[\w\-]{{0,20}}[\"'\]]{{0,2}}[:=]{{1,2}}>?[\"']?)"
+               r"[^\s\"'&,;<>]{4,}(?<![.:)\]}])")
+#: What stands before a value in its word, and the value; each match starts where the last one ended.
+NEXT_VALUE = rf"(?s)\G(.*?)({NAMED_VALUE}|{LONG_VALUE})"
+ENDS_IN_NAME = rf"{SECRET_NAMES}[\w\-]{{0,20}}[\"'\]]{{0,2}}[:=]{{0,2}}>?[\"']?$"
 #: Common parts of names, which make a candidate a plain identifier rather than a secret.
 KNOWN_WORDS = (
     "access", "account", "action", "application", "article", "build", "button", "class", "client", "config", "content",
@@ -34,20 +44,33 @@ NUMBERS = ("length", "changes", "digits", "upper", "covered", "distinct")
 
 
 def find_candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
-    """(doc_id, path, place, before, name, value, after) for each candidate in ``docs`` (doc_id, text, path_col).
+    """(doc_id, path, place, part, before, name, value, after) for each candidate in ``docs`` (doc_id, text, path_col).
 
-    ``place`` is the number of the word that ends in ``value``, ``name`` what stands before
-    the value in this word, ``before`` and ``after`` are the words beside it. A null text has none.
+    ``place`` is the number of the word that holds ``value``, and ``part`` the value's number among those of the word.
+    ``name`` is what stands between the last value and this one in the word, with the last value if only signs do.
+    ``before`` and ``after`` are the words beside it. A null text has none.
     """
-    words = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), F.split("text", r"\s+").alias("words"))
-    rows = words.select("doc_id", "path", "words", F.posexplode("words").alias("place", "word"))
-    rows = rows.where(F.length("word") >= LEAST_LENGTH)
+    words = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), F.split("text", r"\s+").alias("words"),
+                        F.col("text").rlike(SECRET_NAMES).alias("names"))
+    rows = words.select("doc_id", "path", "words", "names", F.posexplode("words").alias("place", "word"))
     beside = lambda step: F.coalesce(F.when(F.col("place") + step >= 0, F.get("words", F.col("place") + step)), F.lit(""))
-    earlier = F.when(beside(-1).rlike(r"^[=:]+$"), beside(-2)).otherwise(beside(-1))
-    return rows.select(
-        "doc_id", "path", "place", earlier.alias("before"), F.regexp_extract("word", VALUE, 1).alias("value"), "word",
-        beside(1).alias("after")).where("value != ''").select(
-        "doc_id", "path", "place", "before", F.expr("substring_index(word, value, 1)").alias("name"), "value", "after")
+    earlier = F.when(beside(-1).rlike(r"^(?:[=:]+>?|is|was)$"), beside(-2)).otherwise(beside(-1))
+    rows = rows.where((F.length("word") >= LEAST_LENGTH) | F.col("names")).select(
+        "doc_id", "path", "place", "word", earlier.alias("before"), beside(1).alias("after"),
+        (F.col("names") & earlier.rlike(ENDS_IN_NAME)).alias("named"))
+    rows = rows.where((F.length("word") >= LEAST_LENGTH) | F.col("named") | F.col("word").rlike("[:=]"))
+    # A name in the word before counts like one in the word itself.
+    lead = F.when(F.col("named"), F.lit("token=")).otherwise(F.lit(""))
+    rows = rows.withColumn("word", F.concat(lead, "word"))
+    parts = lambda group: F.regexp_extract_all("word", F.lit(NEXT_VALUE), F.lit(group))
+    rows = rows.select("doc_id", "path", "place", "before", "after", "named", parts(1).alias("names"), parts(2).alias("values"))
+    rows = rows.select("*", F.posexplode("values").alias("part", "value"))
+    between = F.get("names", F.col("part"))
+    name = (F.when((F.col("part") == 0) & F.col("named"), F.substr(between, F.lit(len("token=") + 1)))
+            .when((F.col("part") > 0) & between.rlike(r"^[\"'\]]*[:=]+>?[\"']*$"),
+                  F.concat(F.get("values", F.col("part") - 1), between))
+            .otherwise(between))
+    return rows.select("doc_id", "path", "place", "part", "before", name.alias("name"), "value", "after")
 
 
 def _features(candidates: DataFrame) -> DataFrame:
@@ -55,13 +78,14 @@ def _features(candidates: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count(value, F.lit(pattern))
     changes = count(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])")
     unknown = F.regexp_replace(F.lower(value), "|".join(sorted(KNOWN_WORDS, key=len, reverse=True)), "")
+    last_name = F.regexp_extract("name", r"([\p{L}\p{N}_\-]+)[^\p{L}\p{N}]*$", 1)
     word = lambda kind, c: F.concat(F.lit(kind), F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}]+", ""))
     return candidates.withColumns({
         "length": length.cast("double"), "changes": changes / length, "digits": count("[0-9]") / length,
         "upper": count("[A-Z]") / length, "covered": 1 - F.length(unknown) / length,
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
         "w_path": word("path ", F.col("path")), "w_before": word("before ", F.col("before")),
-        "w_name": word("name ", F.col("name")), "w_after": word("after ", F.col("after"))})
+        "w_name": word("name ", last_name), "w_after": word("after ", F.col("after"))})
 
 
 def learn_filter(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> PipelineModel:
@@ -70,7 +94,7 @@ def learn_filter(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int
     Findings without a label are not used. Both labels must occur.
     """
     findings = findings.where(F.col("secret").isNotNull())
-    share = F.pmod(F.xxhash64("doc_id", "place", "value"), F.lit(1_000_000)) / 1_000_000
+    share = F.pmod(F.xxhash64("doc_id", "place", "part", "value"), F.lit(1_000_000)) / 1_000_000
     sample = findings.where(share < sample_rows / max(findings.count(), 1))
     stages = [
         FeatureHasher(inputCols=["w_path", "w_before", "w_name", "w_after"], outputCol="words", numFeatures=WORD_FEATURES),
@@ -88,5 +112,5 @@ def scan(docs: DataFrame, model: PipelineModel, path_col: str = "source") -> Dat
 
 
 def is_assigned(name: Column, before: Column) -> Column:
-    """Whether the words before a candidate say that it is a password, token or key."""
-    return F.lower(F.concat_ws(" ", before, name)).rlike("passw|token|secret|api.?key|credential")
+    """Whether the name before a candidate, or else the word before it, says that it is a password, token or key."""
+    return F.when(name.rlike(r"[\p{L}\p{N}]"), name.rlike(ENDS_IN_NAME)).otherwise(before.rlike(ENDS_IN_NAME))

@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from panelcast.llm import secrets
 
 
@@ -31,3 +33,22 @@ def test_parts_of_a_candidate(spark):
     docs = spark.createDataFrame([(1, 'the token = "abcdef0123456789", ok', "p")], "doc_id long, text string, source string")
     row = secrets.find_candidates(docs).first()
     assert (row.path, row.place, row.before, row["name"], row.value, row.after) == ("p", 3, "token", '"', "abcdef0123456789", "ok")
+
+
+def test_every_value_of_a_word_and_short_named_ones(spark):
+    key, other = hashlib.sha1(b"a").hexdigest(), hashlib.sha1(b"b").hexdigest()
+    texts = {  # made-up values
+        f'{{"token":"{key}","user":"x","commit":"{other}"}}': [key, other],
+        f"see https://host.example/?access_token={key}&expires=3600 now": [key],
+        f"7,{key},{other},x": [key, other],
+        f"my_client_secret_for_tests={key}": ["my_client_secret_for_tests", key],
+        'then password=hunter2! and {"password": "pa$$w0rd"} or': ["hunter2!", "pa$$w0rd"],
+        "the password is hunter2, or so": ["hunter2"],
+        "QWxhZGRpbjpvcGVuIHNlc2FtZQ== user=bob a:b": ["QWxhZGRpbjpvcGVuIHNlc2FtZQ=="],
+        "=" * 50_000 + "ab." * 50_000: [],
+    }
+    docs = spark.createDataFrame([(i, t, "p") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = secrets.find_candidates(docs).orderBy("doc_id", "place", "part").collect()
+    assert [[r.value for r in rows if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    named = secrets.find_candidates(docs).where(secrets.is_assigned(F.col("name"), F.col("before"))).collect()
+    assert sorted(r.doc_id for r in named) == [0, 1, 3, 4, 4, 5]
