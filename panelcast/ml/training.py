@@ -10,10 +10,11 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.ml.boosting import PenalisedBoosting
 from panelcast.ml.evaluate import regression_metrics, segment_metrics
 from panelcast.ml.preprocess import MedianImputeScaler, NaiveLagBaseline
 from panelcast.ml.split import (
@@ -33,6 +34,7 @@ LOG = logging.getLogger(__name__)
 RIDGE_ALPHA = 1.0
 FOREST_TREES, FOREST_DEPTH = 200, 8
 BOOST_ROUNDS, BOOST_DEPTH, BOOST_RATE = 200, 4, 0.05
+BOOST_PENALTIES = {"gradient_boosting": 0.0, "xgboost": 1.0}
 SEED = 42
 
 RANKED_COLUMNS = ("player_id", "full_name", "position", "season", "is_rookie", "actual_dynasty_value",
@@ -44,8 +46,7 @@ def candidate_estimator(name: str, label: str, train: DataFrame | None = None) -
 
     Ridge: Spark minimises (1/2n)·SSE + (regParam/2)·|b|^2 on a label it scales
     by its deviation, so ``regParam = alpha · stddev_pop(label) / n`` gives
-    SSE + alpha·|b|^2 exactly. Boosting: Spark fits each tree to twice the
-    residual, so the step is half the learning rate.
+    SSE + alpha·|b|^2 exactly.
     """
     if name == "naive_baseline":
         return NaiveLagBaseline(inputCol="ppr_pts_prev1", labelCol=label, outputCol="prediction")
@@ -60,13 +61,16 @@ def candidate_estimator(name: str, label: str, train: DataFrame | None = None) -
     if name == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=FOREST_TREES,
                                      maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=SEED)
-    if name == "gradient_boosting":
-        return GBTRegressor(featuresCol="features", labelCol=label, maxIter=BOOST_ROUNDS,
-                            maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE / 2, seed=SEED,
-                            checkpointInterval=10)
     raise ValueError(f"unknown candidate {name}")
 
 
+def fit_boosted(train: DataFrame, label: str, names: Sequence[str]) -> dict:
+    """The boosted candidates of ``names``. They differ in the penalty on their leaves only and share their passes."""
+    boosting = PenalisedBoosting(featuresCol="features", labelCol=label, rounds=BOOST_ROUNDS, depth=BOOST_DEPTH,
+                                 rate=BOOST_RATE)
+    return dict(zip(names, boosting.fit_penalties(train, [BOOST_PENALTIES[n] for n in names]))) if names else {}
+
+
 @dataclass
 class ModelRun:
     """Outputs of one modelling run; the DataFrames read from stored tables."""
@@ -130,7 +134,9 @@ def train_and_rank(ready: DataFrame, store: TableStore, features: Sequence[str]
     # thread pool (as CrossValidator's ``parallelism`` does). The tree fits are
     # bound by the driver's scheduling of many small jobs, and running them
     # side by side measured slower than one after the other, hence the default 1.
-    estimators = {name: candidate_estimator(name, label, train) for name in candidates}
+    boosted = [name for name in candidates if name in BOOST_PENALTIES]
+    estimators = {name: candidate_estimator(name, label, train) for name in candidates if name not in boosted}
+
     def timed_fit(name: str, est: Estimator):
         start = time.monotonic()
         model = est.fit(train)
@@ -139,7 +145,8 @@ def train_and_rank(ready: DataFrame, store: TableStore, features: Sequence[str]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
         futures = {name: pool.submit(timed_fit, name, est) for name, est in estimators.items()}
-        fitted = {name: futures[name].result() for name in candidates}
+        fitted = {name: future.result() for name, future in futures.items()}
+    fitted |= fit_boosted(train, label, boosted)
     parts = []
     for name in candidates:
         model = fitted[name]

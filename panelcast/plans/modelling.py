@@ -1,6 +1,6 @@
 """Modelling stage jobs and the reports built on a modelling run.
 
-A run (split, preprocessing, five candidates, selection, ranking, saved
+A run (split, preprocessing, six candidates, selection, ranking, saved
 model) is trained once per session and state of the feeds, and its stored outputs
 serve every report below, instead of retraining per report. When a feed's files
 change, the next report trains anew.
@@ -114,6 +114,11 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _candidate(spark, data_dir, "gradient_boosting")
 
 
+def fit_penalised_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of boosted trees with the same settings whose leaves are drawn towards 0."""
+    return _candidate(spark, data_dir, "xgboost")
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R^2 per deterministic candidate and split."""
     from panelcast.ml.evaluate import regression_metrics as metrics

@@ -71,7 +71,7 @@ def test_ridge_fit_matches_closed_form(spark, sf001, run_arrays):
 def test_leaderboard_has_one_winner_with_lowest_mae(spark, sf001):
     board = modelling.select_best_model(spark, sf001).orderBy("candidate_order").collect()
     assert [r.model for r in board] == ["naive_baseline", "linear_regression", "ridge", "random_forest",
-                                        "gradient_boosting"]
+                                        "gradient_boosting", "xgboost"]
     best = [r for r in board if r.is_best]
     assert len(best) == 1
     lowest = min(r.mae for r in board)
@@ -88,3 +88,11 @@ def test_ranked_predictions_are_the_winner_on_test(spark, sf001):
     assert ranked.count() == preds.count()
     ranks = sorted(r.predicted_rank for r in ranked.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_boosted_trees_beat_the_training_mean(spark, sf001, run_arrays):
+    _, (_, y, _), (_, actual, keys) = run_arrays
+    for job in (modelling.fit_boosted_trees, modelling.fit_penalised_trees):
+        got = _predictions(spark, sf001, job)
+        assert set(got) == set(keys)
+        assert np.mean([abs(got[k] - a) for k, a in zip(keys, actual)]) < np.abs(actual - y.mean()).mean()
