@@ -1,5 +1,6 @@
 """The table store: resumable period loads, forced reloads and snapshots."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import gathering, landing
@@ -52,3 +53,35 @@ def test_forced_load_empties_a_season_and_keeps_the_columns(spark):
     store.load_periods("none", lambda todo: old, [])
     assert store.read_table("none").columns == ["player", "season"]
     assert store.read_table("none").collect() == []
+
+
+@pytest.mark.parametrize("stop", ["build", "rows", "manifest"])
+def test_a_stopped_load_loses_no_season(spark, monkeypatch, stop):
+    store = TableStore(spark, new_run_dir(spark, "test-stopped"))
+    rows = spark.createDataFrame([("a", 2012), ("b", 2013), ("c", 2014)], "player string, season int")
+    store.load_periods("t", lambda todo: rows, [2012, 2013])
+    before = sorted(tuple(r) for r in store.read_table("t").collect())
+
+    def build(todo):
+        if stop == "build":
+            raise RuntimeError("stopped")
+        if stop == "manifest":  # the rows get written, but nothing says so
+            monkeypatch.setattr(store, "_manifest_path", lambda name: 1 / 0)
+        return rows.withColumn("player", F.raise_error(F.lit("stopped"))) if stop == "rows" else rows
+
+    with pytest.raises(Exception):
+        store.load_periods("t", build, [2012, 2013, 2014], force=True)
+    monkeypatch.undo()
+    assert sorted(tuple(r) for r in store.read_table("t").collect()) == before
+    assert store.stored_periods("t") == {2012, 2013}
+    assert store.load_periods("t", lambda todo: rows, [2012, 2013, 2014]) == [2014]
+    assert store.read_table("t").count() == 3
+
+
+def test_loads_may_differ_in_types(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-types"))
+    store.load_periods("t", lambda todo: spark.createDataFrame([(2017, 1.5)], "season int, carries double"), [2017])
+    store.load_periods("t", lambda todo: spark.createDataFrame([(7, 2018)], "carries int, season int"), [2018])
+    table = store.read_table("t")
+    assert dict(table.dtypes) == {"carries": "double", "season": "int"}
+    assert sorted(tuple(r) for r in table.select("season", "carries").collect()) == [(2017, 1.5), (2018, 7.0)]
