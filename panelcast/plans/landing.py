@@ -27,6 +27,7 @@ from panelcast.session import new_run_dir
 from panelcast.sources.feeds import read_feed
 from panelcast.sources.payloads import (
     DIRECTORY_COLUMNS,
+    directory_versions,
     flatten_player_directory,
     latest_stats_per_key,
     read_long_records,
@@ -48,6 +49,7 @@ COMBINE_TABLE = "combine_data"
 COLLEGE_TABLE = "college_stats"
 ROSTER_TABLE = "nfl_rosters"
 DIRECTORY_TABLE = "sleeper_players"
+DIRECTORY_HISTORY_TABLE = "sleeper_player_versions"
 PLAYER_STATS_TABLE = "player_stats"
 
 
@@ -107,6 +109,18 @@ def build_player_directory(spark: SparkSession, data_dir: str, force: bool = Fal
     return df.select(*DIRECTORY_COLUMNS)
 
 
+def build_directory_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every version of each directory player over the full snapshots.
+
+    The versions that still hold are stored as the current directory, so players who were removed are no longer in it.
+    """
+    store = _store(spark, store, "directory-history")
+    store.write_table(directory_versions(read_feed(spark, data_dir, "directory_snapshots")), DIRECTORY_HISTORY_TABLE)
+    versions = store.read_table(DIRECTORY_HISTORY_TABLE)
+    store.write_table(versions.where(F.col("valid_to").isNull()).select(*DIRECTORY_COLUMNS), DIRECTORY_TABLE)
+    return versions
+
+
 def build_adp_board(spark: SparkSession, data_dir: str, season: int = 2024, force: bool = False,
                     store: TableStore | None = None) -> DataFrame:
     """Rank-proxy board for one season: directory players by search rank (stand-in for draft position)."""

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelcast.functions.numeric import decimal_number
 
@@ -46,18 +47,19 @@ def ok_status(df_status: Column) -> Column:
     return df_status == F.lit(200)
 
 
-def directory_entries(payloads: DataFrame, positions: Sequence[str] = SKILL_POSITIONS) -> DataFrame:
+def directory_entries(payloads: DataFrame, positions: Sequence[str] = SKILL_POSITIONS,
+                      page_columns: Sequence[str] = ("payload_id", "fetched_at")) -> DataFrame:
     """One row per fantasy-relevant entry of every usable directory page.
 
     Pages that failed (status other than 200) or whose body is not a JSON object
     give no rows. An entry is kept when its ``fantasy_positions`` shares an
     element with ``positions``; a null or missing list counts as empty.
-    Keeps ``fetched_at`` and ``payload_id`` so the newest page can win.
+    Keeps ``page_columns`` of the page, by default those by which the newest page can win.
     """
     parsed = F.from_json(F.col("body"), DIRECTORY_BODY_SCHEMA)
     entries = (
         payloads.where(ok_status(F.col("http_status")))
-        .select("payload_id", "fetched_at", F.explode(parsed).alias("sleeper_id", "e"))
+        .select(*page_columns, F.explode(parsed).alias("sleeper_id", "e"))
     )
     wanted = F.array(*[F.lit(p) for p in positions])
     fp = F.coalesce(F.col("e.fantasy_positions"), F.array().cast("array<string>"))
@@ -69,9 +71,7 @@ def directory_entries(payloads: DataFrame, positions: Sequence[str] = SKILL_POSI
             cols.append(F.col(f"e.{name}").try_cast("int").alias(name))
         else:
             cols.append(F.col(f"e.{name}").alias(name))
-    return entries.where(F.arrays_overlap(fp, wanted)).select(
-        "payload_id", "fetched_at", *cols
-    )
+    return entries.where(F.arrays_overlap(fp, wanted)).select(*page_columns, *cols)
 
 
 def flatten_player_directory(payloads: DataFrame,
@@ -90,6 +90,42 @@ def flatten_player_directory(payloads: DataFrame,
     return best.select(*DIRECTORY_COLUMNS)
 
 
+def complete_snapshots(pages: DataFrame) -> DataFrame:
+    """The page that counts for each shard of the snapshots of which no page is missing.
+
+    A snapshot is all pages with the same ``taken_at``. It is complete if each of its shards has a page with status
+    200 whose body is a JSON object; of several, the latest fetched counts, then the highest ``payload_id``. ``place``
+    numbers the complete snapshots from 1, and ``next_at`` is the time of the next one.
+    """
+    usable = ok_status(F.col("http_status")) & F.json_object_keys("body").isNotNull()
+    page = F.struct("fetched_at", "payload_id", "body")
+    shards = pages.groupBy("taken_at", "shard").agg(F.max_by(F.when(usable, page), F.when(
+        usable, F.struct("fetched_at", "payload_id"))).alias("page"))
+    complete = shards.groupBy("taken_at").agg(F.bool_and(F.col("page").isNotNull()).alias("whole")).where("whole")
+    order = Window.orderBy("taken_at")  # one row for each snapshot
+    snapshots = complete.select("taken_at", F.row_number().over(order).alias("place"), F.lead("taken_at").over(order).alias("next_at"))
+    return shards.join(snapshots, "taken_at").select("taken_at", "place", "next_at", F.lit(200).alias("http_status"), "page.*")
+
+
+def directory_versions(pages: DataFrame, positions: Sequence[str] = SKILL_POSITIONS) -> DataFrame:
+    """Every version of each directory player over complete snapshots, with the time in which it held.
+
+    A version lasts as long as the snapshots in a row list the player with equal fields. ``valid_to`` is the time of
+    the first snapshot after it, null while it still holds. A player who was removed has no open version.
+    """
+    entries = directory_entries(complete_snapshots(pages), positions, ("place", "taken_at", "next_at", "fetched_at", "payload_id"))
+    fields = F.struct(*DIRECTORY_COLUMNS[1:])
+    one = entries.groupBy("sleeper_id", "place").agg(F.max_by(F.struct("taken_at", "next_at", fields.alias("fields")), F.struct(
+        "fetched_at", "payload_id")).alias("e")).select("sleeper_id", "place", "e.*")
+    player = Window.partitionBy("sleeper_id").orderBy("place")  # at most one row for each snapshot
+    follows = (F.lag("place").over(player) == F.col("place") - 1) & F.lag("fields").over(player).eqNullSafe(F.col("fields"))
+    runs = one.withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
+    runs = runs.withColumn("run", F.sum("starts").over(player))
+    versions = runs.groupBy("sleeper_id", "run").agg(F.min("taken_at").alias("valid_from"), F.max_by("next_at", "place").alias(
+        "valid_to"), F.any_value("fields").alias("fields"))
+    return versions.select("sleeper_id", "valid_from", "valid_to", "fields.*")
+
+
 def parse_stats_body(body: Column) -> Column:
     """Parse a stats object to ``map<string,double>``.
 

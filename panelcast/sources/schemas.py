@@ -47,6 +47,9 @@ FEED_SCHEMAS = {
     "player_payloads": (
         "payload_id bigint, snapshot int, fetched_at timestamp_ntz, shard int, http_status int, body string"
     ),
+    "directory_snapshots": (
+        "payload_id bigint, taken_at timestamp_ntz, shard int, fetched_at timestamp_ntz, http_status int, body string"
+    ),
     "stat_payloads": (
         "request_id bigint, sleeper_id string, season int, requested_at timestamp_ntz, "
         "http_status int, body string"
