@@ -3,8 +3,13 @@
 Two lines match if the sets of their five-word shingles have a Jaccard similarity of at
 least 0.8. The matches come from an exact set-similarity join. All sets are sorted by
 one order, rare shingles first; then two similar sets must share a shingle within their
-first few, so only those are joined. Pairs whose sizes or shared places rule out the
-similarity are dropped before the rest is compared in full.
+first few. Pairs whose sizes or shared places rule out the similarity are dropped before
+the rest is compared in full.
+
+This is done twice. The first order knows only the most frequent shingles of the corpus. By it,
+most lines share no early shingle with any other, and so have no match at all. For the lines
+that are left, shingles are counted anew. A passage that stands in many different lines then
+comes last in all of them, and no longer makes pairs of lines that have nothing else in common.
 
 Tasks hash words and shingles of whole texts as numpy arrays; Spark counts, joins and
 compares them. Words and shingles are known by 64-bit hashes.
@@ -31,8 +36,10 @@ SIMILARITY = 0.8
 RARITY_BITS = 14
 #: Bits of a shingle's hash that stay below its rarity level.
 TOKEN_BITS = 56
-#: Bits of the filter that keeps most lines without a candidate from being moved.
-FILTER_BITS = 1 << 23
+#: A shingle that this many lines have among their first few is frequent.
+FREQUENT = 8
+#: Bits of the filters for lines to be compared and for frequent shingles.
+FILTER_BITS = 1 << 25
 #: Bits that Spark's ``bitmap_construct_agg`` puts into one bitmap.
 BITMAP_BITS = 1 << 15
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -151,8 +158,13 @@ def rarity_levels(texts: DataFrame) -> np.ndarray:
     return np.clip(8 * np.log2(np.maximum(totals / usual / 2, 1)), 0, 127).astype(np.uint64)
 
 
+def head_length(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of a set's first members are looked at: a similar set has one of them among its own first."""
+    return size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
+
+
 def line_heads(texts: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
-    """(token, line_key, size, at): the rarest shingles of each line, of which similar lines share at least one.
+    """(token, line_key): the rarest shingles of each line, of which similar lines share at least one.
 
     A task gives each line once, so a line that fills the corpus has a row per task and shingle.
     """
@@ -161,40 +173,40 @@ def line_heads(texts: DataFrame, levels: np.ndarray, similarity: float) -> DataF
         for _, lines in _pieces(batches):
             tokens, owner, size = ordered_sets(lines, levels)
             at = np.arange(len(tokens)) - (np.cumsum(size) - size)[owner]
-            head = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
             once = np.zeros(len(size), bool)
             keys, places = np.unique(lines.key, return_index=True)
             fresh = ~np.isin(keys, seen, assume_unique=True)
             once[places[fresh]] = True
             seen = np.concatenate((seen, keys[fresh]))
-            kept = (at < head[owner]) & once[owner]
-            owner = owner[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), pa.array(lines.key[owner]), pa.array(
-                size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32))], ["token", "line_key", "size", "at"])
+            kept = (at < head_length(size, similarity)[owner]) & once[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), pa.array(lines.key[owner[kept]])], ["token", "line_key"])
 
-    return texts.select("text").mapInArrow(rows, "token long, line_key long, size int, at int")
+    return texts.select("text").mapInArrow(rows, "token long, line_key long")
 
 
-def _place_filter(asked: DataFrame) -> np.ndarray:
-    """Bits that are set for every line asked for and few others; their number is fixed, so a join must still follow."""
-    bit = F.col("line_key").bitwiseXOR(F.col("place.text_key")).bitwiseXOR(F.col("place.line_no").cast("long")).bitwiseAND(
-        F.lit(FILTER_BITS - 1))
-    maps = asked.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / BITMAP_BITS).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bits"))
+def _filter_of(values: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``bit`` in the table; their number is fixed, so others may be set too."""
+    maps = values.select(F.col("bit").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).groupBy(F.floor(
+        F.col("bit") / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("bits"))
     out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for row in maps.collect():  # FILTER_BITS in all
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
 
 
+def _is_set(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    bit = values & (FILTER_BITS - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """(line_key, place, shingles) of the lines that ``asked`` lists by key and first place."""
-    bits, flat = _place_filter(asked), np.zeros(1 << RARITY_BITS, np.uint64)
+    place_bit = F.col("line_key").bitwiseXOR(F.col("place.text_key")).bitwiseXOR(F.col("place.line_no").cast("long"))
+    bits, flat = _filter_of(asked.select(place_bit.alias("bit"))), np.zeros(1 << RARITY_BITS, np.uint64)
 
     def rows(batches):
         for piece, lines in _pieces(batches):
-            bit = (lines.key ^ piece.column("text_key").to_numpy()[lines.text] ^ lines.number) & (FILTER_BITS - 1)
-            maybe = (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            maybe = _is_set(bits, lines.key ^ piece.column("text_key").to_numpy()[lines.text] ^ lines.number)
             inside = maybe[lines.owner]
             tokens, owner, size = ordered_sets(lines._replace(
                 shingles=lines.shingles[inside], owner=lines.owner[inside]), flat)
@@ -207,43 +219,72 @@ def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
     sets = texts.mapInArrow(rows, f"{_place_schema(texts)}, shingles array<long>").select(
         "line_key", F.struct("doc_id", "text_key", "line_no").alias("place"), "shingles")
     first = asked.select("line_key", F.col("place").alias("first"))
-    return sets.join(first, "line_key").where(F.col("place").eqNullSafe(F.col("first"))).dropDuplicates(["line_key"])
+    return sets.join(first, "line_key").where(F.col("place").eqNullSafe(F.col("first"))).dropDuplicates(["line_key"]).drop("first")
 
 
-def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
-    """(line_key) of each distinct line that matches a different line whose first place is earlier."""
-    heads = line_heads(texts, rarity_levels(texts), similarity).repartition("token").distinct()
-    sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
-    heads = stored(heads.withColumn("sharers", sharers).where("sharers > 1").drop("sharers"), f"{run_dir}/heads")
+def set_heads(sets: DataFrame, frequent: np.ndarray, similarity: float) -> DataFrame:
+    """(token, line_key, size, at): the first shingles of each set, those in the filter ``frequent`` coming last."""
+    def rows(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            tokens, owner = np.asarray(lists.flatten()), np.asarray(pc.list_parent_indices(lists))
+            size = np.bincount(owner, minlength=len(lists))
+            order = np.lexsort((tokens, _is_set(frequent, tokens), owner))
+            tokens, at = tokens[order], np.arange(len(tokens)) - (np.cumsum(size) - size)[owner]
+            kept = at < head_length(size, similarity)[owner]
+            owner = owner[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), batch.column(0).take(pa.array(owner)), pa.array(
+                size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32))], ["token", "line_key", "size", "at"])
+
+    return sets.select("line_key", "shingles").mapInArrow(rows, "token long, line_key long, size int, at int")
+
+
+def candidate_pairs(heads: DataFrame, similarity: float) -> DataFrame:
+    """(one, other) of lines that share an early shingle and may be similar by size and place. ``one`` has the smaller set."""
     a, b = heads.alias("a"), heads.alias("b")
     both = F.col("a.size") + F.col("b.size")
+    needed = similarity / (1 + similarity)
     reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_key") < F.col("b.line_key"))
-                   & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity)
-                   & (reach >= both * (similarity / (1 + similarity)) - 1e-9))
-    # What two sets share beyond both heads is in the rest of one of them, which is shorter than size * similarity.
-    rest = F.ceil(F.greatest("size1", "size2") * similarity - 1e-9) - 1
-    pairs = pairs.groupBy(F.col("a.line_key").alias("one"), F.col("b.line_key").alias("other"), F.col("a.size").alias(
-        "size1"), F.col("b.size").alias("size2")).agg(F.count(F.lit(1)).alias("shared"))
-    enough = F.col("shared") + rest >= (F.col("size1") + F.col("size2")) * (similarity / (1 + similarity)) - 1e-9
-    pairs = stored(pairs.where(enough).select("one", "other"), f"{run_dir}/pairs")
-
-    asked = pairs.select(F.col("one").alias("line_key")).union(pairs.select("other")).distinct()
-    asked = stored(first.join(asked, "line_key", "left_semi").select("line_key", F.col("first").alias("place")),
-                   f"{run_dir}/asked")
-    full = line_sets(texts, asked)
-    one = full.select(F.col("line_key").alias("one"), F.col("place").alias("place1"), F.col("shingles").alias("set1"))
-    other = full.select(F.col("line_key").alias("other"), F.col("place").alias("place2"), F.col("shingles").alias("set2"))
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.struct("a.size", "a.line_key") < F.struct("b.size", "b.line_key"))
+                   & (F.col("a.size") >= F.col("b.size") * similarity) & (reach >= both * needed - 1e-9)
+                   & (F.col("a.size") - F.col("a.at") >= F.col("a.size") * (2 * needed) - 1e-9))
+    # No member before the first shared one counts, so what is left from there on must be enough on both sides.
+    pairs = pairs.groupBy(F.col("a.line_key").alias("one"), F.col("b.line_key").alias("other")).agg(
+        F.max(F.col("a.size") - F.col("a.at")).alias("left1"), F.max(F.col("b.size") - F.col("b.at")).alias("left2"), F.first(both).alias("both"))
+    return pairs.where(F.least("left1", "left2") >= F.col("both") * needed - 1e-9).select("one", "other")
+
+
+def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
+    """(line_key, match, links): the distinct lines that match different ones whose first places are earlier.
+
+    ``match`` is the earliest such place, ``links`` the number of such lines.
+    """
+    heads = line_heads(texts, rarity_levels(texts), similarity).repartition("token").distinct()
+    sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    shared = heads.withColumn("sharers", sharers).where("sharers > 1").groupBy("line_key").agg(F.max("sharers").alias("sharers"))
+    asked = first.join(shared, "line_key").select("line_key", F.col("first").alias("place"), "sharers")
+    asked = stored(asked, f"{run_dir}/asked")
+    sets = stored(line_sets(texts, asked), f"{run_dir}/sets")
+
+    crowded = sets.join(asked.where(F.col("sharers") >= FREQUENT).select("line_key"), "line_key", "left_semi")
+    often = crowded.select(F.explode("shingles").alias("bit")).groupBy("bit").count().where(F.col("count") >= FREQUENT)
+    pairs = stored(candidate_pairs(set_heads(sets, _filter_of(often), similarity), similarity), f"{run_dir}/pairs")
+
+    one = sets.select(F.col("line_key").alias("one"), F.col("place").alias("place1"), F.col("shingles").alias("set1"))
+    other = sets.select(F.col("line_key").alias("other"), F.col("place").alias("place2"), F.col("shingles").alias("set2"))
     common = F.size(F.array_intersect("set1", "set2"))
     near = pairs.join(one, "one").join(other, "other").where(
         common >= (F.size("set1") + F.size("set2") - common) * similarity)
-    return near.select(F.when(F.col("place1") < F.col("place2"), F.col("other")).otherwise(
-        F.col("one")).alias("line_key")).distinct()
+    later = F.when(F.col("place1") < F.col("place2"), F.col("other")).otherwise(F.col("one"))
+    return near.select(later.alias("line_key"), F.least("place1", "place2").alias("place")).groupBy("line_key").agg(
+        F.min("place").alias("match"), F.count("*").alias("links"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, text_key, removed): the numbers, from 0, of the lines in each document that match an earlier one.
+    """(doc_id, text_key, removed, matches, links) of each document with lines that match an earlier one.
 
+    ``removed`` has the numbers, from 0, of those lines, and ``matches`` the earliest place (doc_id, text_key,
+    line_no) that each matches. ``links`` counts what they match: different lines whose words stood earlier, and the first copy.
     Every line with a word takes part; blank lines are never removed. Earlier means in a
     document with a smaller id (null ids come first), or further up in the same
     document. A line goes also if the line it matches goes itself. Rows that repeat id
@@ -253,13 +294,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     lines = stored(text_lines(texts), f"{run_dir}/lines")
     first = stored(lines.groupBy("line_key").agg(F.min("place").alias("first")), f"{run_dir}/first")
-    similar = stored(similar_lines(texts, first, run_dir, similarity).withColumn("similar", F.lit(True)),
-                     f"{run_dir}/similar")
+    similar = stored(similar_lines(texts, first, run_dir, similarity), f"{run_dir}/similar")
     known = stored(first.join(similar, "line_key", "left"), f"{run_dir}/known")
-    gone = lines.select("place", "line_key").join(known, "line_key").where(
-        F.col("similar") | (F.col("place") != F.col("first")))
-    return gone.groupBy("place.doc_id", "place.text_key").agg(
-        F.sort_array(F.collect_set("place.line_no")).alias("removed"))
+    again = F.col("place") != F.col("first")
+    gone = lines.select("place", "line_key").join(known, "line_key").where(F.col("match").isNotNull() | again)
+    earliest = F.when(again, F.least("first", "match")).otherwise(F.col("match"))
+    found = gone.select("place", earliest.alias("match"), (F.coalesce("links", F.lit(0)) + again.cast("int")).alias("links")).distinct()
+    listed = F.array_sort(F.collect_list(F.struct("place.line_no", "match", "links")))
+    return found.groupBy("place.doc_id", "place.text_key").agg(listed.alias("found")).select(
+        "doc_id", "text_key", F.col("found.line_no").alias("removed"), F.col("found.match").alias("matches"),
+        F.aggregate("found.links", F.lit(0).cast("long"), lambda total, n: total + n).alias("links"))
 
 
 def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
@@ -267,7 +311,7 @@ def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
     All columns stay. ``n_chars``, if there is one, is set to the length of the new text.
     """
-    rows = with_key(docs)
+    rows, removed = with_key(docs), removed.select("doc_id", "text_key", "removed")
     joined = rows.join(removed, (rows["key"] == removed["text_key"]) & rows["id"].eqNullSafe(removed["doc_id"]), "left")
     kept = _once(F.split("row.text", "\n"), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i)))
@@ -281,6 +325,11 @@ def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines of ``documents`` repeat an earlier line, for every document that has such lines."""
-    return repeated_lines(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.size("removed").alias("n_removed"), "removed")
+    """For every document, how many of its lines repeat an earlier line, which ones, and in which documents those stand."""
+    docs = read_table(spark, data_dir, "documents")
+    found = repeated_lines(docs).withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "key")
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+    none = F.array().cast("array<int>")
+    return rows.join(found, (rows["text_key"] == found["key"]) & rows["doc_id"].eqNullSafe(found["id"]), "left").select(
+        "doc_id", F.size(F.coalesce("removed", none)).alias("n_removed"), F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.coalesce("removed", none).alias("removed"), F.col("matches.doc_id").alias("matched_docs"))
