@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from panelcast.llm.common import id_bucket, read_table, stored
-from panelcast.llm.words import batch_words
+from panelcast.llm.words import batch_words, text_blocks
 from panelcast.session import new_run_dir
 
 UNKNOWN = "und"
@@ -31,18 +31,31 @@ SAMPLE_PER_LANGUAGE = 3_000
 ROUNDS = 3
 #: A piece or letter that a language never showed has this probability.
 FLOOR = 1e-6
-LONGEST_PIECE = 12
 WORD_START = "▁"
 
 
 # -- vocabulary -----------------------------------------------------------------------
+@dataclass(frozen=True)
+class Pieces:
+    """Hashes of a vocabulary's pieces, and the length of the longest."""
+
+    hashes: pd.Index
+    longest: int
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Pieces:
+        return cls(pd.Index(_text_hash(texts)), max(map(len, texts), default=1))
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+
 @lru_cache(maxsize=2)
-def load_pieces(model_file: str) -> pd.Index:
+def load_pieces(model_file: str) -> Pieces:
     """The vocabulary's pieces of letters in lower case, each once; a leading mark means the start of a word."""
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return pd.Index(_text_hash(sorted(
-        {p for p in pieces if p.replace(WORD_START, "", 1).isalpha() and len(p) <= LONGEST_PIECE})))
+    return Pieces.of(sorted({p for p in pieces if p.replace(WORD_START, "", 1).isalpha()}))
 
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -67,14 +80,14 @@ def _text_hash(texts: list[str]) -> np.ndarray:
 
 
 # -- segmentations --------------------------------------------------------------------
-def _piece_grid(words: np.ndarray, length: int, pieces: pd.Index) -> dict[tuple[int, int], np.ndarray]:
+def _piece_grid(words: np.ndarray, length: int, pieces: Pieces) -> dict[tuple[int, int], np.ndarray]:
     """Number of the piece that covers letters [start, end) of each word, or -1."""
     letters, grid = _letters(words, length), {}
     for start in range(length):
         hashes = np.zeros(len(words), np.uint64)
-        for end in range(start + 1, min(start + LONGEST_PIECE, length) + 1):
+        for end in range(start + 1, min(start + pieces.longest, length) + 1):
             hashes = _extend(hashes, letters[:, end - 1])
-            found = pieces.get_indexer(hashes)
+            found = pieces.hashes.get_indexer(hashes)
             if end == start + 1 or (found >= 0).any():
                 grid[start, end] = found
     return grid
@@ -100,7 +113,7 @@ def _forward(grid: dict, length: int, chances: np.ndarray, count: int) -> list[n
     return ahead
 
 
-def word_scores(words: np.ndarray, pieces: pd.Index, chances: np.ndarray) -> np.ndarray:
+def word_scores(words: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, summed over its segmentations."""
     marked = np.array([WORD_START + w for w in words], dtype=object)
     out = np.zeros((len(words), chances.shape[1]))
@@ -110,7 +123,7 @@ def word_scores(words: np.ndarray, pieces: pd.Index, chances: np.ndarray) -> np.
     return out
 
 
-def expected_counts(words: np.ndarray, weights: np.ndarray, pieces: pd.Index, chances: np.ndarray) -> np.ndarray:
+def expected_counts(words: np.ndarray, weights: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """How often each piece is used in ``words`` on average over segmentations, for one language."""
     marked = np.array([WORD_START + w for w in words], dtype=object)
     counts = np.zeros(len(chances))
@@ -157,13 +170,14 @@ def learn_languages(labelled: DataFrame, model_file: str, sample_per_language: i
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(0).to_numpy(zero_copy_only=False)
-            for lang in set(langs):
-                found = batch_words(batch.column(1).filter(pa.array(langs == lang)))
-                counts = np.bincount(found.codes, minlength=len(found.words))
-                used = counts > 0
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * int(used.sum()), pa.string()), pa.array(
-                    found.words[used], pa.string()), pa.array(counts[used])], ["lang", "word", "n"])
+            for start, texts in text_blocks(batch.column(1)):
+                langs = batch.column(0).slice(start, len(texts)).to_numpy(zero_copy_only=False)
+                for lang in set(langs):
+                    found = batch_words(texts.filter(pa.array(langs == lang)))
+                    counts = np.bincount(found.codes, minlength=len(found.words))
+                    used = counts > 0
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * int(used.sum()), pa.string()), pa.array(
+                        found.words[used], pa.string()), pa.array(counts[used])], ["lang", "word", "n"])
 
     words = stored(sample.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")), f"{new_run_dir(spark, 'language-id')}/words")
@@ -204,17 +218,18 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        found = batch_words(texts)
-        out = pd.DataFrame({"lang_pred": [UNKNOWN] * found.texts, "score": 0.0})
-        if not model.languages or not len(found.codes):
-            return out
-        scores = word_scores(found.words, load_pieces(model.model_file), model.chances)
-        total = np.stack([np.bincount(found.owner, scores[found.codes, i], found.texts)
-                          for i in range(len(model.languages))], axis=1)
-        best, some = total.argmax(1), np.bincount(found.owner, minlength=found.texts) > 0
-        chance = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-        out.loc[some, "lang_pred"] = np.array(model.languages, dtype=object)[best[some]]
-        out.loc[some, "score"] = chance[some]
+        out = pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
+        for start, block in text_blocks(texts) if model.languages else ():
+            found = batch_words(block)
+            some = np.flatnonzero(np.bincount(found.owner, minlength=found.texts))
+            if not len(some):
+                continue
+            scores = word_scores(found.words, load_pieces(model.model_file), model.chances)
+            total = np.stack([np.bincount(found.owner, scores[found.codes, i], found.texts)
+                              for i in range(len(model.languages))], axis=1)[some]
+            chance = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+            out.loc[start + some, "lang_pred"] = np.array(model.languages, dtype=object)[total.argmax(1)]
+            out.loc[start + some, "score"] = chance
         return out
 
     return docs.withColumn(to, identify(text_col))

@@ -14,7 +14,7 @@ from panelcast.llm.words import batch_words
 @pytest.fixture(scope="module")
 def vocabulary():
     texts = ["▁a", "▁ab", "b", "bc", "c", "▁", "a"]
-    return texts, pd.Index(language_id._text_hash(texts))
+    return texts, language_id.Pieces.of(texts)
 
 
 def _segmentations(word, texts):
