@@ -11,6 +11,10 @@ most lines share no early shingle with any other, and so have no match at all. F
 that are left, shingles are counted anew. A passage that stands in many different lines then
 comes last in all of them, and no longer makes pairs of lines that have nothing else in common.
 
+Near copies of one line do share early shingles. Each line is therefore compared with the
+earliest line of each of its shingles first. A line that matches is settled: it stops
+searching, but others may still match it. Only the rest are compared with all earlier lines.
+
 Tasks hash words and shingles of whole texts as numpy arrays; Spark counts, joins and
 compares them. Words and shingles are known by 64-bit hashes.
 """
@@ -223,68 +227,77 @@ def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def set_heads(sets: DataFrame, frequent: np.ndarray, similarity: float) -> DataFrame:
-    """(token, line_key, size, at): the first shingles of each set, those in the filter ``frequent`` coming last."""
+    """(token, size, at, line_key, place): the first shingles of each set, those in the filter ``frequent`` coming last."""
     def rows(batches):
         for batch in batches:
-            lists = batch.column(1)
+            lists = batch.column(2)
             tokens, owner = np.asarray(lists.flatten()), np.asarray(pc.list_parent_indices(lists))
             size = np.bincount(owner, minlength=len(lists))
             order = np.lexsort((tokens, _is_set(frequent, tokens), owner))
             tokens, at = tokens[order], np.arange(len(tokens)) - (np.cumsum(size) - size)[owner]
             kept = at < head_length(size, similarity)[owner]
             owner = owner[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), batch.column(0).take(pa.array(owner)), pa.array(
-                size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32))], ["token", "line_key", "size", "at"])
+            line = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(tokens[kept]), pa.array(size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32)),
+                batch.column(0).take(line), batch.column(1).take(line)], ["token", "size", "at", "line_key", "place"])
 
-    return sets.select("line_key", "shingles").mapInArrow(rows, "token long, line_key long, size int, at int")
+    place = sets.schema["place"].dataType.simpleString()
+    return sets.select("line_key", "place", "shingles").mapInArrow(rows, f"token long, size int, at int, line_key long, place {place}")
 
 
-def candidate_pairs(heads: DataFrame, similarity: float) -> DataFrame:
-    """(one, other) of lines that share an early shingle and may be similar by size and place. ``one`` has the smaller set."""
-    a, b = heads.alias("a"), heads.alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    needed = similarity / (1 + similarity)
-    reach = F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.struct("a.size", "a.line_key") < F.struct("b.size", "b.line_key"))
-                   & (F.col("a.size") >= F.col("b.size") * similarity) & (reach >= both * needed - 1e-9)
-                   & (F.col("a.size") - F.col("a.at") >= F.col("a.size") * (2 * needed) - 1e-9))
+def likely_pairs(shared: DataFrame, similarity: float) -> DataFrame:
+    """(line_key, other) of the pairs of heads ``a`` and ``b`` that may be similar by size and by place of what they share."""
+    a, b = F.col("a"), F.col("b")
+    needed = (a["size"] + b["size"]) * (similarity / (1 + similarity)) - 1e-9
+    reach = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
+    shared = shared.where((F.least(a["size"], b["size"]) >= F.greatest(a["size"], b["size"]) * similarity) & (reach >= needed))
     # No member before the first shared one counts, so what is left from there on must be enough on both sides.
-    pairs = pairs.groupBy(F.col("a.line_key").alias("one"), F.col("b.line_key").alias("other")).agg(
-        F.max(F.col("a.size") - F.col("a.at")).alias("left1"), F.max(F.col("b.size") - F.col("b.at")).alias("left2"), F.first(both).alias("both"))
-    return pairs.where(F.least("left1", "left2") >= F.col("both") * needed - 1e-9).select("one", "other")
+    pairs = shared.groupBy(a["line_key"].alias("line_key"), b["line_key"].alias("other")).agg(
+        F.max(a["size"] - a["at"]).alias("left_a"), F.max(b["size"] - b["at"]).alias("left_b"), F.first(needed).alias("needed"))
+    return pairs.where(F.least("left_a", "left_b") >= F.col("needed")).select("line_key", "other")
 
 
-def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
-    """(line_key, match, links): the distinct lines that match different ones whose first places are earlier.
+def matching(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(line_key, match): for each line of ``pairs`` that is similar to an ``other``, the earliest such place."""
+    own = sets.select("line_key", F.col("shingles").alias("set1"))
+    other = sets.select(F.col("line_key").alias("other"), F.col("place").alias("match"), F.col("shingles").alias("set2"))
+    common = F.size(F.array_intersect("set1", "set2"))
+    return pairs.join(own, "line_key").join(other, "other").where(
+        common >= (F.size("set1") + F.size("set2") - common) * similarity).groupBy("line_key").agg(F.min("match").alias("match"))
 
-    ``match`` is the earliest such place, ``links`` the number of such lines.
-    """
+
+def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity: float = SIMILARITY) -> DataFrame:
+    """(line_key, match): the distinct lines that match a different one whose first place is earlier, and such a place."""
     heads = line_heads(texts, rarity_levels(texts), similarity).repartition("token").distinct()
-    sharers = F.count(F.lit(1)).over(Window.partitionBy("token"))
-    shared = heads.withColumn("sharers", sharers).where("sharers > 1").groupBy("line_key").agg(F.max("sharers").alias("sharers"))
-    asked = first.join(shared, "line_key").select("line_key", F.col("first").alias("place"), "sharers")
-    asked = stored(asked, f"{run_dir}/asked")
+    sharing = Window.partitionBy("token")
+    shared = heads.withColumn("sharers", F.count(F.lit(1)).over(sharing)).where("sharers > 1").groupBy("line_key").agg(
+        F.max("sharers").alias("sharers"))
+    asked = stored(first.join(shared, "line_key").select("line_key", F.col("first").alias("place"), "sharers"), f"{run_dir}/asked")
     sets = stored(line_sets(texts, asked), f"{run_dir}/sets")
 
     crowded = sets.join(asked.where(F.col("sharers") >= FREQUENT).select("line_key"), "line_key", "left_semi")
     often = crowded.select(F.explode("shingles").alias("bit")).groupBy("bit").count().where(F.col("count") >= FREQUENT)
-    pairs = stored(candidate_pairs(set_heads(sets, _filter_of(often), similarity), similarity), f"{run_dir}/pairs")
+    member = F.struct("place", "line_key", "size", "at")
+    heads = set_heads(sets, _filter_of(often), similarity).select("token", member.alias("a"), F.min(member).over(sharing).alias(
+        "b"), F.count(F.lit(1)).over(sharing).alias("sharers")).where("sharers > 1")
+    heads = stored(heads, f"{run_dir}/heads")
+    settled = stored(matching(likely_pairs(heads.where("a.line_key != b.line_key"), similarity), sets, similarity), f"{run_dir}/settled")
 
-    one = sets.select(F.col("line_key").alias("one"), F.col("place").alias("place1"), F.col("shingles").alias("set1"))
-    other = sets.select(F.col("line_key").alias("other"), F.col("place").alias("place2"), F.col("shingles").alias("set2"))
-    common = F.size(F.array_intersect("set1", "set2"))
-    near = pairs.join(one, "one").join(other, "other").where(
-        common >= (F.size("set1") + F.size("set2") - common) * similarity)
-    later = F.when(F.col("place1") < F.col("place2"), F.col("other")).otherwise(F.col("one"))
-    return near.select(later.alias("line_key"), F.least("place1", "place2").alias("place")).groupBy("line_key").agg(
-        F.min("place").alias("match"), F.count("*").alias("links"))
+    searching = heads.select("token", "a").join(settled, F.col("a.line_key") == settled["line_key"], "left_anti")
+    earlier = heads.select(F.col("token").alias("same"), F.col("a").alias("b"))
+    pairs = searching.join(earlier, (F.col("token") == F.col("same")) & (F.col("b.place") < F.col("a.place")) & (
+        F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity) & (
+        F.least("a.at", "b.at") + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= (
+            F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9))
+    return settled.unionByName(matching(stored(likely_pairs(pairs, similarity), f"{run_dir}/pairs"), sets, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, text_key, removed, matches, links) of each document with lines that match an earlier one.
+    """(doc_id, text_key, removed, matches) of each document with lines that match an earlier one.
 
-    ``removed`` has the numbers, from 0, of those lines, and ``matches`` the earliest place (doc_id, text_key,
-    line_no) that each matches. ``links`` counts what they match: different lines whose words stood earlier, and the first copy.
+    ``removed`` has the numbers, from 0, of those lines, and ``matches`` an earlier place (doc_id, text_key,
+    line_no) that each matches.
     Every line with a word takes part; blank lines are never removed. Earlier means in a
     document with a smaller id (null ids come first), or further up in the same
     document. A line goes also if the line it matches goes itself. Rows that repeat id
@@ -299,11 +312,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     again = F.col("place") != F.col("first")
     gone = lines.select("place", "line_key").join(known, "line_key").where(F.col("match").isNotNull() | again)
     earliest = F.when(again, F.least("first", "match")).otherwise(F.col("match"))
-    found = gone.select("place", earliest.alias("match"), (F.coalesce("links", F.lit(0)) + again.cast("int")).alias("links")).distinct()
-    listed = F.array_sort(F.collect_list(F.struct("place.line_no", "match", "links")))
+    found = gone.select("place", earliest.alias("match")).distinct()
+    listed = F.array_sort(F.collect_list(F.struct("place.line_no", "match")))
     return found.groupBy("place.doc_id", "place.text_key").agg(listed.alias("found")).select(
-        "doc_id", "text_key", F.col("found.line_no").alias("removed"), F.col("found.match").alias("matches"),
-        F.aggregate("found.links", F.lit(0).cast("long"), lambda total, n: total + n).alias("links"))
+        "doc_id", "text_key", F.col("found.line_no").alias("removed"), F.col("found.match").alias("matches"))
 
 
 def drop_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
@@ -331,5 +343,4 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
     none = F.array().cast("array<int>")
     return rows.join(found, (rows["text_key"] == found["key"]) & rows["doc_id"].eqNullSafe(found["id"]), "left").select(
-        "doc_id", F.size(F.coalesce("removed", none)).alias("n_removed"), F.coalesce("links", F.lit(0)).alias("n_links"),
-        F.coalesce("removed", none).alias("removed"), F.col("matches.doc_id").alias("matched_docs"))
+        "doc_id", F.size(F.coalesce("removed", none)).alias("n_removed"), F.coalesce("removed", none).alias("removed"), F.col("matches.doc_id").alias("matched_docs"))

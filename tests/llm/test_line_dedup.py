@@ -53,16 +53,15 @@ def test_matches_all_pairs_and_drops_the_lines(spark):
         assert got.get(i) == ((kept, len(kept), 0) if kept.strip() else None)
 
 
-def test_names_the_earliest_match(spark, tmp_path):
+def test_names_a_match(spark, tmp_path):
     line = " ".join(f"w{i}" for i in range(60))
     near, far = line.replace("w59", "x"), line.replace("w30", "y")
     docs = [(1, "own words here"), (2, line), (3, f"{near}\nnew"), (4, far), (5, f"{line}\n{near}"), (6, None)]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:] for r in line_dedup.find_repeated_lines(spark, str(tmp_path)).collect()}
-    assert got[1] == got[2] == got[6] == (0, 0, [], None)
-    assert got[3] == (1, 1, [0], [2])
-    assert got[4] == (1, 2 if len(_shingles(near) & _shingles(far)) >= 0.8 * len(_shingles(near) | _shingles(far)) else 1, [0], [2])
-    assert got[5] == (2, 3, [0, 1], [2, 2])
+    assert got[1] == got[2] == got[6] == (0, [], None)
+    assert got[3] == got[4] == (1, [0], [2])
+    assert got[5] == (2, [0, 1], [2, 2])
 
 
 def test_common_passages_in_different_lines(spark, monkeypatch):
