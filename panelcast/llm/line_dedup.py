@@ -227,23 +227,20 @@ def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def set_heads(sets: DataFrame, frequent: np.ndarray, similarity: float) -> DataFrame:
-    """(token, size, at, line_key, place): the first shingles of each set, those in the filter ``frequent`` coming last."""
+    """(token, line_key, size, at): the first shingles of each set, those in the filter ``frequent`` coming last."""
     def rows(batches):
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column(1)
             tokens, owner = np.asarray(lists.flatten()), np.asarray(pc.list_parent_indices(lists))
             size = np.bincount(owner, minlength=len(lists))
             order = np.lexsort((tokens, _is_set(frequent, tokens), owner))
             tokens, at = tokens[order], np.arange(len(tokens)) - (np.cumsum(size) - size)[owner]
             kept = at < head_length(size, similarity)[owner]
             owner = owner[kept]
-            line = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(tokens[kept]), pa.array(size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32)),
-                batch.column(0).take(line), batch.column(1).take(line)], ["token", "size", "at", "line_key", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), batch.column(0).take(pa.array(owner)), pa.array(
+                size[owner].astype(np.int32)), pa.array(at[kept].astype(np.int32))], ["token", "line_key", "size", "at"])
 
-    place = sets.schema["place"].dataType.simpleString()
-    return sets.select("line_key", "place", "shingles").mapInArrow(rows, f"token long, size int, at int, line_key long, place {place}")
+    return sets.select("line_key", "shingles").mapInArrow(rows, "token long, line_key long, size int, at int")
 
 
 def likely_pairs(shared: DataFrame, similarity: float) -> DataFrame:
@@ -278,10 +275,11 @@ def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity:
 
     crowded = sets.join(asked.where(F.col("sharers") >= FREQUENT).select("line_key"), "line_key", "left_semi")
     often = crowded.select(F.explode("shingles").alias("bit")).groupBy("bit").count().where(F.col("count") >= FREQUENT)
-    member = F.struct("place", "line_key", "size", "at")
-    heads = set_heads(sets, _filter_of(often), similarity).select("token", member.alias("a"), F.min(member).over(sharing).alias(
-        "b"), F.count(F.lit(1)).over(sharing).alias("sharers")).where("sharers > 1")
-    heads = stored(heads, f"{run_dir}/heads")
+    heads = set_heads(sets, _filter_of(often), similarity).withColumn("sharers", F.count(F.lit(1)).over(sharing))
+    heads = stored(heads.where("sharers > 1").drop("sharers"), f"{run_dir}/shared")
+    member = F.struct("place", "line_key", "size", "at")  # the place joins late, as few heads are shared
+    heads = heads.join(asked.select("line_key", "place"), "line_key").select("token", member.alias("a"))
+    heads = stored(heads.withColumn("b", F.min("a").over(sharing)), f"{run_dir}/heads")
     settled = stored(matching(likely_pairs(heads.where("a.line_key != b.line_key"), similarity), sets, similarity), f"{run_dir}/settled")
 
     searching = heads.select("token", "a").join(settled, F.col("a.line_key") == settled["line_key"], "left_anti")
