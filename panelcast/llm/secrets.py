@@ -88,14 +88,17 @@ def _features(candidates: DataFrame) -> DataFrame:
         "w_name": word("name ", last_name), "w_after": word("after ", F.col("after"))})
 
 
-def learn_filter(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> PipelineModel:
+def learn_filter(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> PipelineModel | None:
     """Fit on ``findings``: the columns of ``find_candidates`` and ``secret``, 1 for real ones and 0 for look-alikes.
 
-    Findings without a label are not used. Both labels must occur.
+    Findings without a label are not used. Unless both labels occur there is nothing to learn, and the result is None.
     """
     findings = findings.where(F.col("secret").isNotNull())
+    sizes = {r["secret"]: r["count"] for r in findings.groupBy("secret").count().collect()}
+    if len(sizes) < 2:
+        return None
     share = F.pmod(F.xxhash64("doc_id", "place", "part", "value"), F.lit(1_000_000)) / 1_000_000
-    sample = findings.where(share < sample_rows / max(findings.count(), 1))
+    sample = findings.where(share < sample_rows / sum(sizes.values()))
     stages = [
         FeatureHasher(inputCols=["w_path", "w_before", "w_name", "w_after"], outputCol="words", numFeatures=WORD_FEATURES),
         VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"),
@@ -104,13 +107,19 @@ def learn_filter(findings: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int
     return Pipeline(stages=stages).fit(_features(sample).withColumn("secret", F.col("secret").cast("double")))
 
 
-def scan(docs: DataFrame, model: PipelineModel, path_col: str = "source") -> DataFrame:
-    """Every candidate in ``docs`` with ``score``, the chance that it is a secret, and ``secret`` (score of at least 0.5)."""
-    found = find_candidates(docs, path_col)
+def judge(found: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Candidates with ``score``, the chance that each is a secret, and ``secret`` (score of at least 0.5); null without a model."""
+    if model is None:
+        return found.select("*", F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("secret"))
     scored = model.transform(_features(found)).withColumn("score", vector_to_array("probability")[1])
     return scored.select(*found.columns, "score", (F.col("score") >= 0.5).alias("secret"))
 
 
+def scan(docs: DataFrame, model: PipelineModel | None, path_col: str = "source") -> DataFrame:
+    """Every candidate in ``docs``, judged."""
+    return judge(find_candidates(docs, path_col), model)
+
+
 def is_assigned(name: Column, before: Column) -> Column:
     """Whether the name before a candidate, or else the word before it, says that it is a password, token or key."""
     return F.when(name.rlike(r"[\p{L}\p{N}]"), name.rlike(ENDS_IN_NAME)).otherwise(before.rlike(ENDS_IN_NAME))
