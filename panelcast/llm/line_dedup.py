@@ -204,7 +204,7 @@ def _is_set(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
-    """(line_key, place, shingles) of the lines that ``asked`` lists by key and first place."""
+    """(line_key, place, shingles, crowded) of the lines that ``asked`` lists by key and first place."""
     place_bit = F.col("line_key").bitwiseXOR(F.col("place.text_key")).bitwiseXOR(F.col("place.line_no").cast("long"))
     bits, flat = _filter_of(asked.select(place_bit.alias("bit"))), np.zeros(1 << RARITY_BITS, np.uint64)
 
@@ -222,7 +222,7 @@ def line_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
 
     sets = texts.mapInArrow(rows, f"{_place_schema(texts)}, shingles array<long>").select(
         "line_key", F.struct("doc_id", "text_key", "line_no").alias("place"), "shingles")
-    first = asked.select("line_key", F.col("place").alias("first"))
+    first = asked.select("line_key", F.col("place").alias("first"), "crowded")
     return sets.join(first, "line_key").where(F.col("place").eqNullSafe(F.col("first"))).dropDuplicates(["line_key"]).drop("first")
 
 
@@ -255,10 +255,22 @@ def likely_pairs(shared: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(F.least("left_a", "left_b") >= F.col("needed")).select("line_key", "other")
 
 
+def _sets_of(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``sets`` whose line is in ``keys``, and few others, so that a join moves no more than those."""
+    bits = _filter_of(keys.toDF("bit"))
+
+    def rows(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_is_set(bits, batch.column(0).to_numpy())))
+
+    rest = sets.select("line_key", "place", "shingles")
+    return rest.mapInArrow(rows, rest.schema)
+
+
 def matching(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(line_key, match): for each line of ``pairs`` that is similar to an ``other``, the earliest such place."""
-    own = sets.select("line_key", F.col("shingles").alias("set1"))
-    other = sets.select(F.col("line_key").alias("other"), F.col("place").alias("match"), F.col("shingles").alias("set2"))
+    own = _sets_of(sets, pairs.select("line_key")).select("line_key", F.col("shingles").alias("set1"))
+    other = _sets_of(sets, pairs.select("other")).select(F.col("line_key").alias("other"), F.col("place").alias("match"), F.col("shingles").alias("set2"))
     common = F.size(F.array_intersect("set1", "set2"))
     return pairs.join(own, "line_key").join(other, "other").where(
         common >= (F.size("set1") + F.size("set2") - common) * similarity).groupBy("line_key").agg(F.min("match").alias("match"))
@@ -270,17 +282,18 @@ def similar_lines(texts: DataFrame, first: DataFrame, run_dir: str, similarity:
     sharing = Window.partitionBy("token")
     shared = heads.withColumn("sharers", F.count(F.lit(1)).over(sharing)).where("sharers > 1").groupBy("line_key").agg(
         F.max("sharers").alias("sharers"))
-    asked = stored(first.join(shared, "line_key").select("line_key", F.col("first").alias("place"), "sharers"), f"{run_dir}/asked")
+    asked = stored(first.join(shared, "line_key").select("line_key", F.col("first").alias("place"), (
+        F.col("sharers") >= FREQUENT).alias("crowded")), f"{run_dir}/asked")
     sets = stored(line_sets(texts, asked), f"{run_dir}/sets")
 
-    crowded = sets.join(asked.where(F.col("sharers") >= FREQUENT).select("line_key"), "line_key", "left_semi")
-    often = crowded.select(F.explode("shingles").alias("bit")).groupBy("bit").count().where(F.col("count") >= FREQUENT)
+    often = sets.where("crowded").select(F.explode("shingles").alias("bit")).groupBy("bit").count().where(F.col("count") >= FREQUENT)
     heads = set_heads(sets, _filter_of(often), similarity).withColumn("sharers", F.count(F.lit(1)).over(sharing))
     heads = stored(heads.where("sharers > 1").drop("sharers"), f"{run_dir}/shared")
     member = F.struct("place", "line_key", "size", "at")  # the place joins late, as few heads are shared
     heads = heads.join(asked.select("line_key", "place"), "line_key").select("token", member.alias("a"))
     heads = stored(heads.withColumn("b", F.min("a").over(sharing)), f"{run_dir}/heads")
-    settled = stored(matching(likely_pairs(heads.where("a.line_key != b.line_key"), similarity), sets, similarity), f"{run_dir}/settled")
+    settled = stored(matching(stored(likely_pairs(heads.where("a.line_key != b.line_key"), similarity), f"{run_dir}/nearest"), sets, similarity),
+                     f"{run_dir}/settled")
 
     searching = heads.select("token", "a").join(settled, F.col("a.line_key") == settled["line_key"], "left_anti")
     earlier = heads.select(F.col("token").alias("same"), F.col("a").alias("b"))
