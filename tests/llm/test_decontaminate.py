@@ -60,6 +60,49 @@ def test_near_matches_tell_how_far_the_rare_words_moved(spark, tmp_path):
     assert sorted((r.doc_id, abs(r["shift"])) for r in found) == [(1, 0), (2, 1)]
 
 
+def _slow_near(words, phrase, slack):
+    """Starts and shifts of near matches of ``phrase`` in ``words``, by trying every start."""
+    pairs, terms = list(zip(words, [*words[1:], ""])), list(zip(phrase, phrase[1:]))
+    if any(pairs[i:i + len(terms)] == terms for i in range(len(pairs))) or len(terms) < 2:
+        return []
+    needed, out = max(len(terms) - slack, len(terms) // 2 + 1), []
+    for start in range(-len(phrase), len(words)):
+        late = [min((d for d in range(slack + 1) if 0 <= start + i + d < len(pairs) and pairs[start + i + d] == t), default=None)
+                for i, t in enumerate(terms)]
+        late = [d for d in late if d is not None]
+        if len(late) >= needed and min(late) == 0:
+            out.append((start, max(late)))
+    return out
+
+
+def test_near_matches_equal_a_search_of_every_start(spark, tmp_path):
+    rng = random.Random(5)
+    say = lambda n: rng.choices("abcdefgh", k=n)
+    items = [(i, say(n)) for i, n in enumerate([10, 10, 12, 6, 3, 2, 1])] + [(9, list("abcdefghab"))]
+    docs = [(i, say(80)) for i in range(10)]
+    for i, (_, item) in enumerate(items):
+        edited = [[*item[:4], "new", *item[4:]], [*item[:4], "two", "new", *item[4:]], item[:3] + item[4:], [*item[:5], "zz", *item[6:]], item[2:], item]
+        docs += [(100 + 10 * i + k, say(5) + e + say(5)) for k, e in enumerate(edited)]
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{name} long, text string")
+    windows = decontaminate.item_windows(frame(items, "item_id"))
+    index = decontaminate.build_index(frame(docs, "doc_id"), windows, str(tmp_path / "index"))
+    got = decontaminate.find_phrases(index, windows, str(tmp_path), slack=2).where("not exact").collect()
+    phrases = {r.phrase_no: r.phrase for r in windows.collect()}
+    expected = [(d, no, *hit) for d, words in docs for no, phrase in phrases.items() for hit in _slow_near(words, phrase, 2)]
+    assert sorted((r.doc_id, r.phrase_no, r.start, r["shift"]) for r in got) == sorted(expected)
+    assert len({d for d, *_ in expected if d >= 100}) > 15
+
+
+def test_an_edited_passage_is_near_although_its_broken_pair_is_nowhere_else(spark):
+    item = "the quick brown fox jumps over one lazy dog today"
+    docs = spark.createDataFrame([(1, item), (2, item.replace("fox", "fox often")), (3, "a quick dog"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item.replace("jumps", "leaps")), (8, item)], "item_id long, text string")
+    got = decontaminate.contamination(docs.where("doc_id > 1"), items, slack=2).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids, r.near_ids) for r in got} == {2: (0, [], ["7", "8"]), 3: (0, [], []), 4: (0, [], [])}
+    both = decontaminate.contamination(docs, items, slack=2).where("doc_id = 1").first()
+    assert (both.n_hit, both.item_ids, both.near_ids) == (10, ["8"], ["7"])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a")], "item_id long, text string")
