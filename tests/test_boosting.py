@@ -1,7 +1,10 @@
 """Boosted trees against an exhaustive search for the best splits in plain numpy."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
@@ -60,3 +63,13 @@ def test_constant_labels_and_missing_rows(spark):
     assert {r.prediction for r in flat.transform(_frame(spark, x, [0] * 4)).collect()} == {5.0}
     none = boosting.PenalisedBoosting(rounds=2, depth=2).fit(_frame(spark, x, [1] * 4).limit(0))
     assert {r.prediction for r in none.transform(_frame(spark, x, [1] * 4)).collect()} == {0.0}
+
+
+def test_only_the_chosen_splits_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 70)  # several tasks
+    sizes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: sizes.append(len(pickle.dumps(found := collect(rdd)))) or found)
+    x = np.random.default_rng(5).normal(size=(300, 20))
+    boosting.PenalisedBoosting(rounds=2, depth=2).fit(_frame(spark, x, x[:, 0]))
+    # the sums of one node alone take 20 features x 64 bins x 2 numbers
+    assert sizes and max(sizes) < 2000
