@@ -1,6 +1,7 @@
 """Boosted trees against an exhaustive search for the best splits in plain numpy."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -73,3 +74,15 @@ def test_only_the_chosen_splits_reach_the_driver(spark, monkeypatch):
     boosting.PenalisedBoosting(rounds=2, depth=2).fit(_frame(spark, x, x[:, 0]))
     # the sums of one node alone take 20 features x 64 bins x 2 numbers
     assert sizes and max(sizes) < 2000
+
+
+def test_histograms_take_one_feature_at_a_time():
+    rng = np.random.default_rng(6)
+    rows = boosting.Rows(rng.integers(0, 64, (40, 20_000)).astype(np.uint8), rng.normal(size=(1, 20_000)))
+    tracemalloc.start()
+    (key, sums), = rows.histograms([], [boosting.Tree(np.zeros(0, int), np.zeros(0, int), np.zeros(1))], 1e-6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert key == (0, 0) and (sums[1].sum(axis=(0, 2)) == 20_000).all()
+    # one number for each row and feature would take 6.4 MB
+    assert peak < 2_000_000
