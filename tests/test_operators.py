@@ -49,6 +49,18 @@ def test_snap_share_maps_ids_and_counts_copies_once(spark):
     assert got == {("L1", 2023): 0.75, ("L2", 2023): 0.75, ("L3", 2023): None}
 
 
+def test_snap_rows_that_differ_in_any_column_or_null_all_count(spark):
+    rows = [("g1", "A", 2023, "REG", 0.2, 7, None), ("g1", "A", 2023, "REG", 0.2, None, 7),
+            ("g1", "A", 2023, "REG", 0.8, 7, None), ("g1", "A", 2023, "REG", 0.8, 7, None)]
+    snaps = spark.createDataFrame(rows, "game_id string, pfr_player_id string, season int, game_type string, "
+                                        "offense_pct double, offense_snaps int, defense_snaps int")
+    share = snap_share_by_player(snaps, spark.createDataFrame([("L", "A")], "gsis_id string, pfr_id string"))
+    assert [round(r.avg_snap_pct, 9) for r in share.collect()] == [0.4]
+    # whole rows are not grouped, and so not moved
+    groups = [line for line in share._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert groups and not any("game_id" in line.split("]")[0] for line in groups)
+
+
 def test_grouped_histogram_matches_brute_force(spark):
     rng = random.Random(7)
     rows = [("A", float(rng.randint(0, 40))) for _ in range(200)] + [("B", 5.0)] * 3 + [("A", None)]
