@@ -1,6 +1,7 @@
 """Cleaning, college roll-ups and panel features on built rows, with values worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import clean, features, rollup
 
@@ -43,6 +44,20 @@ def test_college_years_look_back_four_seasons(spark):
         (2014, "A", 2, 10.0), (2014, "B", 2, 10.0), (2017, "A", 3, 10.0)]
 
 
+def test_college_history_computes_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(team):
+        read.add(1)
+        return team
+
+    rows = [(str(i), 2019, "Yale", "Al", "Ivy", "rushing", "YDS", 10.0) for i in range(5)]
+    wide = rollup.pivot_college_stats(spark.createDataFrame(rows, RECORDS)).withColumn("team", counted("team"))
+    assert len(rollup.college_history(wide).collect()) == 5
+    assert read.value == 5
+
+
 def test_first_season_flag(spark):
     panel = spark.createDataFrame([("a", 2019, 2019), ("a", 2020, 2019), ("b", 2020, None)], "player_id string, season int, draft_season int")
     flag = lambda df: {(r.player_id, r.season): r.f for r in df.select("player_id", "season", features.rookie_flag(df).alias("f")).collect()}
