@@ -86,3 +86,15 @@ def test_histograms_take_one_feature_at_a_time():
     assert key == (0, 0) and (sums[1].sum(axis=(0, 2)) == 20_000).all()
     # one number for each row and feature would take 6.4 MB
     assert peak < 2_000_000
+
+
+def test_trees_do_not_depend_on_how_often_residuals_are_kept(spark, monkeypatch):
+    rows = [(Vectors.dense([float(i % 17), float(i % 5)]), float(i * i % 23)) for i in range(300)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+
+    def leaves(updates):
+        monkeypatch.setattr(boosting, "ROUNDS_PER_UPDATE", updates)
+        model = boosting.PenalisedBoosting(rounds=60, depth=1, rate=0.1).fit(data)
+        return model.getOrDefault(model.leaves)
+
+    assert leaves(1) == leaves(10)
